@@ -55,7 +55,7 @@ def test_neighbours_with_ties_nulls_and_many_buckets(spark):
         qs = qs.withColumn(c, F.when(~F.isnan(c), F.col(c)))
         cs = cs.withColumn(c, F.when(~F.isnan(c), F.col(c)))
     keys = ["station_code", "Datetime"]
-    got = knn_search(qs, cs, keys, keys, ["a", "b", "c"], k=5, bucket_rows=8, max_ranges=16).toPandas()
+    got = knn_search(qs, cs, keys, keys, ["a", "b", "c"], k=5, bucket_rows=4, dims=2, max_cuts=6).toPandas()
     exp = brute_force(queries, cands, ["a", "b", "c"], 5)
     _same(got[exp.columns.tolist()], exp)
 
