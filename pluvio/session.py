@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import atexit
 import os
+import shutil
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: naive timestamps read in UTC, adaptive execution so
 # that small aggregate tables become broadcast joins only after their size is measured,
@@ -54,23 +57,25 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     local = tempfile.mkdtemp(prefix="pluvio-ckpt-")
+    atexit.register(shutil.rmtree, local, ignore_errors=True)
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
     return local
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the checkpoint folder for tables a job writes to cut lineage."""
-    base = checkpoint_dir(spark).rstrip("/")
-    path = f"{base}/{name}-{os.getpid()}-{next(_counter)}"
-    return path
+    """A fresh sub-folder of the checkpoint folder for tables a job writes to cut lineage.
 
+    The name holds a random part, so jobs of different machines never share a folder.
+    """
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
-def _count():
-    n = 0
-    while True:
-        n += 1
-        yield n
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` to the shared folder as Parquet and read it back.
 
-_counter = _count()
+    Cuts the lineage: a lost executor costs a re-read, not a recomputation.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
