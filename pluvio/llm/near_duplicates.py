@@ -136,6 +136,18 @@ def _across(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iter
         yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
+def _likely(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows whose `id` may be in `ids`, by a bitmap of hashed ids (at most 2 MB, broadcast).
+
+    It lets false ones through, never drops a true one, and saves shuffling most texts.
+    """
+    word = F.shiftright(F.xxhash64("id"), 64 - 17).alias("word")
+    bit = F.expr("shiftleft(1L, cast(xxhash64(id) & 63 as int))")
+    bitmap = ids.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    marked = rows.withColumn("word", word).join(F.broadcast(bitmap), "word")
+    return marked.where(bit.bitwiseAND(F.col("bits")) != 0).drop("word", "bits")
+
+
 def _stars(merged: DataFrame) -> DataFrame:
     """(hub, id): every document of a shared bucket with the bucket's most connected one."""
     buckets = merged.select("id", F.explode("bands").alias("bucket"))
@@ -219,7 +231,8 @@ def near_duplicate_groups(
         .select("a", "b")
     )
     candidates = stars.select("id").distinct()
-    texts = stored(docs.select(F.col("doc_id").alias("id"), "text").join(candidates, "id", "left_semi"), "candidate-texts")
+    likely = _likely(docs.select(F.col("doc_id").alias("id"), "text"), candidates)
+    texts = stored(likely.join(candidates, "id", "left_semi"), "candidate-texts")
     with_texts = (
         pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("b_text")), "b")
         .join(texts.select(F.col("id").alias("a"), F.col("text").alias("a_text")), "a")
