@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.llm.content_sort import copy_groups
 from pluvio.llm.near_duplicates import near_duplicate_groups
 from pluvio.llm.ring import ring_shards
+from pluvio.llm.token_store import encode_and_read
+from pluvio.llm.warc import archive_and_read
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -35,3 +39,13 @@ def exact_copies(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents linked by a similarity of 0.8 on two-word shingles."""
     return near_duplicate_groups(_table(spark, base, "documents"), words=2, percent=80)
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """All pages written to web archives and read back from them."""
+    return archive_and_read(_table(spark, base, "pages"))
+
+
+def stored_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """Token ids of all documents, written to indexed shards and read back by document."""
+    return encode_and_read(_table(spark, base, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))

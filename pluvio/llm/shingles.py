@@ -64,13 +64,13 @@ class WordHasher:
         return words, np.searchsorted(start, ends)
 
 
-def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Slices of about SLICE_BYTES of text, so that working memory doesn't follow batch size."""
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Slices of about `size` bytes of text, so that working memory doesn't follow batch size."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
     at = 0
     while at < len(texts):
         before = sizes[at - 1] if at else 0
-        end = max(at + 1, int(np.searchsorted(sizes, before + SLICE_BYTES, "right")))
+        end = max(at + 1, int(np.searchsorted(sizes, before + size, "right")))
         yield texts[at:end]
         at = end
 
