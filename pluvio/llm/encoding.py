@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,7 @@ class ChunkEncoder:
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.tokenize = self.tokenizer.model.tokenize
         self.letters = byte_letters()
         vocabulary = self.tokenizer.get_vocab()
         self.marks = {mark: [vocabulary[mark]] for mark in ",." if mark in vocabulary}
@@ -66,20 +67,21 @@ class ChunkEncoder:
     def _word(self, word: str) -> list[int]:
         """Ids of a space and a run of letters, which is a single pre-token."""
         spelled = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
-        return [t.id for t in self.tokenizer.model.tokenize(self.letters[0x20] + spelled)]
+        return [t.id for t in self.tokenize(self.letters[0x20] + spelled)]
 
-    def _joined(self, chunks: list[str]) -> list[np.ndarray]:
+    def _joined(self, chunks: list[str]) -> list[list[int]]:
         """Ids of any chunks: encoded in one string, cut at the chunks' last bytes."""
         found = []
         for lo in range(0, len(chunks), JOINED_CHUNKS):
             part = chunks[lo : lo + JOINED_CHUNKS]
-            ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(part)], add_special_tokens=False)[0].ids)
+            ids = self.tokenizer.encode_batch_fast([" " + " ".join(part)], add_special_tokens=False)[0].ids
             ends = np.cumsum([1 + len(c.encode()) for c in part])
             reached = np.cumsum(self.width[ids])
             last = np.searchsorted(reached, ends)
             if not np.array_equal(reached[last], ends):
                 raise ValueError("a token crosses the border between two chunks")
-            found += np.split(ids, last[:-1] + 1)
+            cuts = [0, *(last + 1).tolist()]
+            found += [ids[a:b] for a, b in pairwise(cuts)]
         return found
 
     def _learn(self, chunks: list[str]) -> None:
@@ -133,12 +135,15 @@ class ChunkEncoder:
         leads = np.zeros(len(chunks), bool)
         leads[borders[:-1]] = True
         # First chunks have no space before them, so they are encoded by themselves.
-        heads = self.tokenizer.encode_batch_fast(chunks.filter(pa.array(leads)).to_pylist(), add_special_tokens=False)
-        heads = [np.array(h.ids, np.uint32) for h in heads]
+        first = chunks.filter(pa.array(leads))
+        filled = pc.not_equal(first, "").to_numpy(zero_copy_only=False)
+        found = self.tokenizer.encode_batch_fast(first.filter(pa.array(filled)).to_pylist(), add_special_tokens=False)
+        heads = [np.array(h.ids, np.uint32) for h in found]
         others = chunks.filter(pa.array(~leads)).dictionary_encode()
         slots = self._lookup(others.dictionary.to_pylist())[others.indices.to_numpy()] if len(others) else np.zeros(0, np.int32)
 
-        head_counts = np.array([len(h) for h in heads], np.int32)
+        head_counts = np.zeros(len(first), np.int32)
+        head_counts[filled] = [len(h) for h in heads]
         tail = np.array([] if end is None else [end], np.uint32)
         source = np.concatenate([self.ids, *heads, tail])
         starts = np.empty(len(chunks), np.int32)

@@ -28,40 +28,49 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[0] = 1
     return np.cumprod(out, dtype=np.uint64)
 
 
 class WordHasher:
-    """Hashes the words of many texts; keeps its table of powers between calls."""
+    """Hashes the words of many texts; keeps its table of powers between calls.
 
-    def __init__(self) -> None:
+    `gaps` says for each of the 256 byte values whether it separates words.
+    """
+
+    def __init__(self, gaps: np.ndarray = SPACE) -> None:
+        self.gaps = gaps
         self._up = self._down = np.ones(1, np.uint64)
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Word hashes in order, and for each text the index of its first word (plus the end)."""
+    def spans(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The lower-case bytes, where each word starts and stops, and for each text the
+        index of its first word (plus the end)."""
         raw = pc.ascii_lower(pc.fill_null(texts, "")).cast(pa.large_binary())
         ends = np.frombuffer(raw.buffers()[1], np.int64)[raw.offset : raw.offset + len(raw) + 1]
         data = np.frombuffer(raw.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
         ends = ends - ends[0]
+        gap = np.append(self.gaps[data], True)
+        border = np.zeros(len(gap), bool)
+        border[ends] = True
+        after = np.roll(gap, 1) | border
+        start = np.flatnonzero(~gap & after)
+        stop = np.flatnonzero(~gap[:-1] & (gap[1:] | border[1:])) + 1
+        return data, start, stop, np.searchsorted(start, ends)
+
+    def hashes(self, data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
         n = len(data)
         if n + 1 > len(self._up):
-            self._up, self._down = _powers(BASE, n + 1), _powers(INVERSE, n + 1)
-        gap = np.ones(n + 1, bool)
-        gap[:n] = SPACE[data]
-        starts = ~gap[:n]
-        first = np.zeros(n + 1, bool)
-        first[ends] = True
-        starts[1:] &= gap[: n - 1] | first[1:n]
-        start = np.flatnonzero(starts)
-        stops = gap[1:] | first[1:]
-        stop = np.flatnonzero(stops & ~gap[:n]) + 1
+            self._up, self._down = powers(BASE, n + 1), powers(INVERSE, n + 1)
         total = np.zeros(n + 1, np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * self._up[:n], out=total[1:])
-        words = mix((total[stop] - total[start]) * self._down[start] + (stop - start).astype(np.uint64))
-        return words, np.searchsorted(start, ends)
+        return mix((total[stop] - total[start]) * self._down[start] + (stop - start).astype(np.uint64))
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Word hashes in order, and for each text the index of its first word (plus the end)."""
+        data, start, stop, firsts = self.spans(texts)
+        return self.hashes(data, start, stop), firsts
 
 
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
