@@ -231,8 +231,8 @@ def near_duplicate_groups(
         .select("a", "b")
     )
     candidates = stars.select("id").distinct()
-    likely = _likely(docs.select(F.col("doc_id").alias("id"), "text"), candidates)
-    texts = stored(likely.join(candidates, "id", "left_semi"), "candidate-texts")
+    # Texts that the bitmap lets through by chance do no harm: the joins below drop them.
+    texts = stored(_likely(docs.select(F.col("doc_id").alias("id"), "text"), candidates), "candidate-texts")
     with_texts = (
         pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("b_text")), "b")
         .join(texts.select(F.col("id").alias("a"), F.col("text").alias("a_text")), "a")
