@@ -195,16 +195,16 @@ def test_edited_counts_equal_a_full_encoding(spark, bpe):
 
 def test_network_learns_words_and_ignores_the_rest():
     rng = random.Random(2)
-    labels = np.array([k % 3 == 0 for k in range(240)], np.float32)
+    labels = np.array([k % 3 == 0 for k in range(1100)], np.float32)
 
     def filler():  # a few common words among many rare ones
         return [rng.choice(["the", "of", "and", f"w{rng.random()}"]) for _ in range(60)]
 
     texts = [" ".join([*filler(), *(["nasty"] if y else []), *filler()]) for y in labels]
-    network, reader = toxicity.fit_network(texts[:180], labels[:180]), toxicity.WindowReader()
-    scores = network.score(pa.array([*texts[180:], None, "..."]), reader)
-    assert ((scores[:60] >= 0.3) == labels[180:]).mean() > 0.95
-    assert scores[60:].tolist() == [0, 0]
+    network, reader = toxicity.fit_network(texts[:900], labels[:900]), toxicity.WindowReader()
+    scores = network.score(pa.array([*texts[900:], None, "..."]), reader)
+    assert ((scores[:200] >= 0.3) == labels[900:]).mean() > 0.95
+    assert scores[200:].tolist() == [0, 0]
 
 
 def test_patterns_and_field(spark):
