@@ -21,7 +21,9 @@ def _n(a: Column) -> Column:
 
 
 def _mean(a: Column) -> Column:
-    return _sum(a) / _n(a)
+    """The mean; that of equal values is the value itself, free of rounding."""
+    total = _sum(a)
+    return F.when(total.isNotNull() & (F.array_min(a) == F.array_max(a)), F.array_min(a)).otherwise(total / _n(a))
 
 
 def _central(a: Column, k: int) -> Column:

@@ -182,10 +182,11 @@ def read_processed(spark: SparkSession, path: str) -> DataFrame:
     df = spark.read.schema(data_schema).option("basePath", path).parquet(
         f"{path.rstrip('/')}/{SPLIT}=train", f"{path.rstrip('/')}/{SPLIT}=test"
     )
-    file_columns = set(spark.read.parquet(f"{path.rstrip('/')}/{SPLIT}=train").columns)
-    missing = [c for c in data_schema.fieldNames() if c not in file_columns and c != SPLIT]
-    if missing:
-        raise ValueError(f"processed table lacks columns {missing}")
+    for part in ("train", "test"):
+        file_columns = set(spark.read.parquet(f"{path.rstrip('/')}/{SPLIT}={part}").columns)
+        missing = [c for c in data_schema.fieldNames() if c not in file_columns and c != SPLIT]
+        if missing:
+            raise ValueError(f"the {part} part of the processed table lacks columns {missing}")
     return df.select(*data_schema.fieldNames())
 
 

@@ -28,7 +28,7 @@ def split_fields(line: Column) -> Column:
 
 def _unquote(f: Column) -> Column:
     quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-    inner = F.regexp_replace(F.substring(f, 2, 1_000_000), '"$', "")
+    inner = F.regexp_replace(f.substr(F.lit(2), F.length(f) - 1), '"$', "")
     return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(f)
 
 
