@@ -73,19 +73,14 @@ def histogram(long_df: DataFrame, group: list[str]) -> DataFrame:
     width = F.when(iqr == 0, sturges).otherwise(F.least(sturges, fd))
     bins = F.when(hi == lo, F.lit(1)).otherwise(F.ceil((hi - lo) / width)).cast("int")
     shaped = stats.select(*keys, "n", "lo", "hi", bins.alias("bins"))
-    counts = (
-        values.join(shaped, keys)
-        .select(
-            *keys,
-            F.when(F.col("hi") == F.col("lo"), F.lit(1))
-            .otherwise(F.least(F.floor((F.col("x") - F.col("lo")) * F.col("bins") / (F.col("hi") - F.col("lo"))) + 1, F.col("bins")))
-            .cast("int")
-            .alias("bin"),
-        )
-        .groupBy(*keys, "bin")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
     step = (F.col("hi") - F.col("lo")) / F.col("bins")
+    # The quotient is rounded and may miss by one bin; the edges themselves decide.
+    near = F.least(F.floor((F.col("x") - F.col("lo")) / step) + 1, F.col("bins"))
+    guess = values.join(shaped, keys).select("*", F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(near).alias("_b"))
+    below = F.col("x") < F.col("lo") + (F.col("_b") - 1) * step
+    above = (F.col("x") >= F.col("lo") + F.col("_b") * step) & (F.col("_b") < F.col("bins"))
+    placed = F.when(below, F.col("_b") - 1).when(above, F.col("_b") + 1).otherwise(F.col("_b"))
+    counts = guess.select(*keys, placed.cast("int").alias("bin")).groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("rows"))
     edges = shaped.select(*keys, "lo", "hi", "bins", F.explode(F.sequence(F.lit(1), F.col("bins"))).alias("bin")).select(
         *keys,
         "bin",

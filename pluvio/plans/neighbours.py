@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pluvio.operators.neighbours import nearest_neighbours as knn_search
 from pluvio.plans.preprocess import next_hour_target
 from pluvio.schema import CORE_CHANNELS, KEY, SPLIT, TARGET, TS
-from pluvio.session import checkpoint_dir
+from pluvio.session import stored
 
 NEIGHBOURS = 5
 
@@ -45,11 +45,9 @@ def neighbour_vote(targets: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
 
 def nearest_neighbours(spark: SparkSession, base: str) -> DataFrame:
     """Five nearest train hours of every test hour across all stations (Euclidean, nine channels)."""
-    checkpoint_dir(spark)
-    return neighbour_table(next_hour_target(spark, base))
+    return neighbour_table(stored(next_hour_target(spark, base), "targets"))
 
 
 def knn_rain(spark: SparkSession, base: str) -> DataFrame:
     """Next-hour rain by a vote of the five nearest train hours of each test hour."""
-    checkpoint_dir(spark)
-    return neighbour_vote(next_hour_target(spark, base))
+    return neighbour_vote(stored(next_hour_target(spark, base), "targets"))

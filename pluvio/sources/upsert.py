@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.schema import CHANNELS, KEY, TS
-from pluvio.session import scratch_dir
+from pluvio.session import stored
 from pluvio.sources.readings import prepare_late
 
 MERGED_COLUMNS = [KEY, TS, "record_index", "delivered_at", *CHANNELS]
@@ -28,12 +28,19 @@ def latest_deliveries(late: DataFrame) -> DataFrame:
 
 
 def upsert(base: DataFrame, late_prepared: DataFrame) -> DataFrame:
-    """Base rows without a late row (delivered_at NULL), plus the winning late rows."""
-    winners = latest_deliveries(late_prepared)
-    kept = base.join(winners.select(KEY, TS), [KEY, TS], "left_anti").select(
-        KEY, TS, "record_index", F.lit(None).cast("timestamp_ntz").alias("delivered_at"), *CHANNELS
-    )
-    return kept.unionByName(winners.select(*MERGED_COLUMNS))
+    """One row per key: the greatest (delivered_at, record_index) over stored and late rows.
+
+    Base rows that no delivery has changed have a NULL delivered_at, which any delivery
+    beats. A stored delivery stays unless a later one arrives, so the order of batches
+    does not matter.
+    """
+    if "delivered_at" not in base.columns:
+        base = base.withColumn("delivered_at", F.lit(None).cast("timestamp_ntz"))
+    version = F.struct("delivered_at", "record_index", *CHANNELS)
+    stored_rows = base.select(KEY, TS, version.alias("_stored"))
+    late_rows = latest_deliveries(late_prepared).select(KEY, TS, version.alias("_late"))
+    newest = stored_rows.join(late_rows, [KEY, TS], "full").select(KEY, TS, F.greatest("_stored", "_late").alias("_w"))
+    return newest.select(KEY, TS, *[F.col(f"_w.{c}").alias(c) for c in ("record_index", "delivered_at", *CHANNELS)])
 
 
 def upsert_raw(base: DataFrame, raw_late: DataFrame) -> DataFrame:
@@ -44,22 +51,15 @@ def upsert_raw(base: DataFrame, raw_late: DataFrame) -> DataFrame:
 def merge_into_curated(spark: SparkSession, curated_path: str, late_prepared: DataFrame) -> None:
     """Merge late rows into the curated table at `curated_path`, in place.
 
-    Only the station partitions that receive late rows are rewritten (dynamic partition
-    overwrite). The merged partitions are first written to a staging folder under the
-    shared checkpoint folder, so the table is never read and overwritten by one job.
-    A rerun after a stop recomputes the same partitions from the same inputs.
+    The table is read with the declared types: a station named 007 keeps its name, and
+    partitions written before the first merge have a NULL delivered_at. Only the station
+    partitions that receive late rows are rewritten (dynamic partition overwrite). The
+    merged rows are first written to the shared checkpoint folder, so the table is never
+    read and overwritten by one job. A rerun after a stop gives the same partitions.
     """
-    current = spark.read.parquet(curated_path)
-    if "delivered_at" not in current.columns:
-        current = current.withColumn("delivered_at", F.lit(None).cast("timestamp_ntz"))
-    touched = late_prepared.select(KEY).distinct()
-    affected = current.join(touched, KEY, "left_semi")
-    merged = upsert(affected.select(*MERGED_COLUMNS), late_prepared)
-    stage = scratch_dir(spark, "merge-stage")
-    merged.write.mode("overwrite").partitionBy(KEY).parquet(stage)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        spark.read.parquet(stage).select(*MERGED_COLUMNS).write.mode("overwrite").partitionBy(KEY).parquet(curated_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    late_prepared = late_prepared.select(*MERGED_COLUMNS)
+    current = spark.read.schema(late_prepared.schema).parquet(curated_path)
+    affected = current.join(late_prepared.select(KEY).distinct(), KEY, "left_semi")
+    merged = stored(upsert(affected, late_prepared), "merged-readings")
+    by_year = merged.repartition(KEY, F.year(TS))
+    by_year.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(KEY).parquet(curated_path)

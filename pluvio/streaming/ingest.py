@@ -13,8 +13,6 @@ so nothing is lost or counted twice. The current table is the newest entry per k
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,13 +23,13 @@ from pluvio.sources.upsert import MERGED_COLUMNS, upsert
 STATE_CONF = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
 
 
-def _source(spark: SparkSession, folder: str, file_glob: str, schema, files_per_batch: int) -> DataFrame:
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def _source(spark: SparkSession, table: str, schema, files_per_batch: int) -> DataFrame:
+    """The table at `table`, a single file or a folder of part files, as a stream.
+
+    A plain path must name a folder; a pattern that matches only this name takes both.
+    """
+    name = table.rstrip("/")
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(f"{name[:-1]}[{name[-1]}]")
 
 
 def _log_writer(out_dir: str):
@@ -46,10 +44,12 @@ def _latest(log: DataFrame, keys: list[str]) -> DataFrame:
     return log.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "_batch")
 
 
-def run_readings_stream(spark: SparkSession, folder: str, out_dir: str, file_glob: str = "hourly_readings*.parquet",
-                        files_per_batch: int = 1) -> None:
-    """Stream raw readings from `folder` until caught up; state changes go to `out_dir`."""
-    raw = _source(spark, folder, file_glob, RAW_READINGS_SCHEMA, files_per_batch)
+def run_readings_stream(spark: SparkSession, table: str, out_dir: str, files_per_batch: int = 1) -> None:
+    """Stream raw readings from `table` until caught up; state changes go to `out_dir`.
+
+    Another run with the same `out_dir` resumes after the last finished batch.
+    """
+    raw = _source(spark, table, RAW_READINGS_SCHEMA, files_per_batch)
     keyed = raw.select(F.col(KEY), observation_time().alias(TS), F.struct(*RAW_READINGS_SCHEMA.fieldNames()).alias("r"))
     good = keyed.where(F.col(TS).isNotNull())
     versions = good.groupBy(KEY, TS).agg(F.min("r").alias("lo"), F.max("r").alias("hi"))
@@ -83,10 +83,12 @@ def curated_from_stream(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
-def run_corrections_stream(spark: SparkSession, folder: str, out_dir: str, file_glob: str = "late_readings*.parquet",
-                           files_per_batch: int = 1) -> None:
-    """Stream late deliveries until caught up, keeping the winning delivery per key."""
-    raw = _source(spark, folder, file_glob, RAW_LATE_SCHEMA, files_per_batch)
+def run_corrections_stream(spark: SparkSession, table: str, out_dir: str, files_per_batch: int = 1) -> None:
+    """Stream late deliveries until caught up, keeping the winning delivery per key.
+
+    Another run with the same `out_dir` resumes after the last finished batch.
+    """
+    raw = _source(spark, table, RAW_LATE_SCHEMA, files_per_batch)
     prepared = raw.select(
         KEY, observation_time().alias(TS), "record_index", "delivered_at",
         *[null_missing_code(r).alias(c) for r, c in RAW_TO_CLEAN],
@@ -119,7 +121,3 @@ def ensure_state_store(spark: SparkSession) -> None:
             spark.conf.set(k, v)
         except Exception:
             pass
-
-
-def has_output(path: str) -> bool:
-    return "://" in path or os.path.isdir(path)
