@@ -29,6 +29,8 @@ BYTE_WEIGHT = -15.0
 # Unbroken runs are cut at this length, which bounds the passes over the lattice.
 LONGEST_CHUNK = 1000
 FLAG_BITS = 22
+# Larger slices share more chunks, but their arrays cost more in fresh memory than that saves.
+SLICE_BYTES = 500_000
 
 ENCODED = "doc_id bigint, pieces array<int>, restored boolean"
 
@@ -68,45 +70,51 @@ class PieceLattice:
         self.flags = np.zeros(1 << FLAG_BITS, bool)
         self.flags[self.hashes >> np.uint64(64 - FLAG_BITS)] = True
         self.lengths = np.unique(self.sizes[whole])
+        self._up = self._down = np.ones(1, np.uint64)
 
-    def _edges(self, data: np.ndarray, depth: np.ndarray) -> np.ndarray:
-        """For each byte and piece length, the id of the piece that ends there, or 0."""
+    def _edges(self, data: np.ndarray, depth: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All pieces in the text by their last byte, then size: last bytes, sizes and ids."""
         n = len(data)
-        up, down = powers(BASE, n + 1), powers(INVERSE, n + 1)
-        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:n])])
-        found = np.zeros((n, int(self.lengths.max())), np.uint16)
+        if n + 1 > len(self._up):
+            self._up, self._down = powers(BASE, n + 1), powers(INVERSE, n + 1)
+        total = np.zeros(n + 1, np.uint64)
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * self._up[:n], out=total[1:])
+        width = int(self.lengths.max())
+        found = np.zeros(n * width, np.uint16)
+        ends = np.arange(1, n + 1)
         for size in self.lengths.tolist():
-            ends = np.flatnonzero(depth >= size) + 1
-            hashes = mix((total[ends] - total[ends - size]) * down[ends - size] + np.uint64(size))
-            maybe = self.flags[hashes >> np.uint64(64 - FLAG_BITS)]
-            ends, hashes = ends[maybe], hashes[maybe]
+            ends = ends[depth[ends - 1] >= size]
+            begins = ends - size
+            hashes = mix((total[ends] - total[begins]) * self._down[begins] + np.uint64(size))
+            maybe = np.flatnonzero(self.flags[hashes >> np.uint64(64 - FLAG_BITS)])
+            hashes = hashes[maybe]
             at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
             same = self.hashes[at] == hashes
-            found[ends[same] - 1, size - 1] = self.ids[at[same]]
-        lone = found[:, 0] == 0
-        found[lone, 0] = self.byte_ids[data[lone]]
-        return found
+            found[(ends[maybe[same]] - 1) * width + size - 1] = self.ids[at[same]]
+        lone = np.flatnonzero(found[::width] == 0)
+        found[lone * width] = self.byte_ids[data[lone]]
+        flat = np.flatnonzero(found != 0)
+        end = flat // width
+        return end, flat - end * width + 1, found[flat].astype(np.int32)
 
     def _filter(self, data: np.ndarray, depth: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each byte, where its edges begin; for each edge, its piece and summed share."""
-        found = self._edges(data, depth)
-        reach = np.zeros(len(data) + 1)  # log weight of all spellings up to and with each byte
-        by_depth = np.argsort(depth, kind="stable")
-        level_ends = np.cumsum(np.bincount(depth))
-        for level in range(1, len(level_ends)):
-            at = by_depth[level_ends[level - 1] : level_ends[level]]
-            reach[at] = -np.inf
-            for size in self.lengths[self.lengths <= level].tolist():
-                ids = found[at, size - 1]
-                hit = np.flatnonzero(ids)
-                if len(hit):
-                    before = reach[at[hit] - size] if size < level else 0.0
-                    reach[at[hit]] = np.logaddexp(reach[at[hit]], before + self.weight[ids[hit]])
-        end, column = np.nonzero(found)
-        pieces = found[end, column].astype(np.int32)
-        size = column + 1
-        before = np.where(size < depth[end], reach[end - size], 0.0)
-        share = np.exp(before + self.weight[pieces] - reach[end])
+        end, size, pieces = self._edges(data, depth)
+        # Bytes at one depth depend only on bytes at lower depths, so each depth is one step.
+        order = np.argsort(depth[end].astype(np.uint16), kind="stable")
+        ends, sizes, weights = end[order], size[order], self.weight[pieces[order]]
+        depths = depth[ends]
+        groups = np.flatnonzero(np.diff(ends, prepend=-1))
+        steps = np.arange(1, int(depths[-1]) + 2)
+        edge_at, group_at = np.searchsorted(depths, steps), np.searchsorted(depths[groups], steps)
+        reach = np.zeros(len(data))  # log weight of all spellings up to and with each byte
+        for k, level in enumerate(steps[:-1]):
+            edges = slice(edge_at[k], edge_at[k + 1])
+            own = groups[group_at[k] : group_at[k + 1]]
+            weights[edges] += np.where(sizes[edges] < level, reach[ends[edges] - sizes[edges]], 0.0)
+            reach[ends[own]] = np.logaddexp.reduceat(weights[edges], own - edge_at[k])
+        share = np.empty(len(end))
+        share[order] = np.exp(weights - reach[ends])
         first = np.searchsorted(end, np.arange(len(data) + 1))
         upto = np.cumsum(share)
         base = np.concatenate([[0.0], upto])[first[:-1]]
@@ -173,7 +181,7 @@ def _encode(batches: Iterator[pa.RecordBatch], model: str, smoothing: float, see
     for batch in batches:
         lattice = lattice or PieceLattice(model, smoothing)
         keys, at = batch.column("key").to_numpy().view(np.uint64), 0
-        for texts in text_slices(batch.column("text")):
+        for texts in text_slices(batch.column("text"), SLICE_BYTES):
             n = len(texts)
             pieces, borders = lattice.encode(texts, mix(keys[at : at + n] + np.uint64(seed)))
             letters, ends = lattice.decode(pieces, borders)
