@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pluvio.llm import personal_data as pii
 from pluvio.llm import toxicity, warc
 from pluvio.llm.content_sort import copy_groups, without_copies
-from pluvio.llm.decontaminate import benchmark_matches, without_benchmark
+from pluvio.llm.decontaminate import GAPS, align, benchmark_matches, without_benchmark
 from pluvio.llm.edited_counts import cut_leaves, edited_token_counts
 from pluvio.llm.encoding import ChunkEncoder
 from pluvio.llm.near_duplicates import near_duplicate_groups
@@ -112,6 +112,26 @@ def test_leaks_are_found_whole_and_edited(spark):
     assert benchmark_matches(docs, items.limit(0)).count() == 0
 
 
+def test_every_edited_copy_that_scores_enough_is_found(spark):
+    rng = random.Random(8)
+    items = {i: _words(rng, n) for i, n in enumerate([3, 12, 25, 40, 40, 60])}
+    texts = [" ".join(_words(rng, 300)) for _ in range(20)]
+    for item in items.values():
+        texts.append(" ".join(item))
+        for every in (6, 3):
+            texts.append(" ".join([*_words(rng, 30), *(w if k % every else f"new{k}" for k, w in enumerate(item)), *_words(rng, 30)]))
+        texts.append(" ".join(f"{w} more" for w in item))
+        for share in (0.2, 0.25, 0.35, 0.45):
+            texts.append(" ".join([*_words(rng, 9), *(w if rng.random() > share else rng.choice(["", "x", "y z"]) for w in item)]))
+    docs = _docs(spark, list(enumerate(texts)))
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id bigint, text string")
+    hashes = lambda text: WordHasher(GAPS)(pa.array([text]))[0]
+    expected = {(d, i): align(hashes(" ".join(w)), hashes(t))[0] for d, t in enumerate(texts) for i, w in items.items()}
+    expected = {pair: score for pair, score in expected.items() if score >= 0.4}
+    assert {(r["doc_id"], r["item_id"]): r["score"] for r in benchmark_matches(docs, table).collect()} == expected
+    assert {r["doc_id"] for r in without_benchmark(docs, table).collect()} == set(range(len(texts))) - {d for d, _ in expected}
+
+
 def test_archives_round_trip_and_refuse_damage(spark):
     big = "é" * 600
     rows = [(1, "http://a/ b", big), (2, None, big), (3, "http://c", "x"), (4, "http://d", "x"), (5, "http://e", None)]
