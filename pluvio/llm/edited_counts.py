@@ -3,7 +3,8 @@
 A document is cut into leaves at places that no token crosses. A segment tree over the
 leaves sums their characters and tokens. An edit finds its leaves by descending the tree;
 only these, with the characters next to the edit, are encoded again, and the sums above
-them are updated.
+them are updated. A text that holds an added token, before or after its edits, is a single
+leaf.
 """
 
 from __future__ import annotations
@@ -92,6 +93,11 @@ class EditedText:
             self.tree.put(leaf, 0, 0)
             self.stale.discard(leaf)
 
+    def join(self) -> None:
+        """Make the text a single leaf that needs encoding."""
+        self.leaves, self.stale = ["".join(self.leaves)], {0}
+        self.tree = SegmentTree([len(self.leaves[0])], [0])
+
 
 def _leaf_tokens(encoder: ChunkEncoder, leaves: list[str]) -> list[int]:
     counts = [n for _, n in encoder.encode(pa.array(leaves, pa.string()))]
@@ -104,7 +110,7 @@ def _count(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.Rec
     for batch in batches:
         encoder, at = encoder or ChunkEncoder(tokenizer), 0
         for part in text_slices(batch.column("text")):
-            leaves = [cut_leaves(t or "") for t in part.to_pylist()]
+            leaves = [[t] if whole else cut_leaves(t or "") for t, whole in zip(part.to_pylist(), encoder.holds_added(part))]
             counts, done, texts = _leaf_tokens(encoder, [x for own in leaves for x in own]), 0, []
             for own in leaves:
                 texts.append(EditedText(own, counts[done : done + len(own)]))
@@ -113,6 +119,10 @@ def _count(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.Rec
             for text, edits in zip(texts, batch.column("edits")[at : at + len(part)].to_pylist()):
                 for e in edits or []:
                     text.edit(e["start"] or 0, e["end"] or 0, e["new"] or "")
+            edited = [t for t in texts if t.stale]
+            for text, whole in zip(edited, encoder.holds_added(pa.array(["".join(t.leaves) for t in edited], pa.large_string()))):
+                if whole:
+                    text.join()
             stale = [(t, leaf) for t in texts for leaf in sorted(t.stale)]
             again = [t.leaves[leaf] for t, leaf in stale]
             for (text, leaf), tokens in zip(stale, _leaf_tokens(encoder, again)):

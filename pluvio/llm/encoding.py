@@ -2,6 +2,8 @@
 
 A pre-token never crosses the border before a space that a visible character follows. Texts
 are therefore cut there, and each distinct chunk is encoded once while the cache holds it.
+Texts that hold an added token such as <|endoftext|> are encoded whole, since these tokens
+change where the text around them may be cut.
 """
 
 from __future__ import annotations
@@ -33,11 +35,14 @@ def byte_letters() -> dict[int, str]:
 
 
 class ChunkEncoder:
-    """Token ids of texts as the `tokenizers` library gives them, without special tokens."""
+    """Token ids of texts as the `tokenizers` library gives them, with none added around a text."""
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
+        # Chunks are joined to be encoded, which must not make up a special token.
         self.tokenizer.encode_special_tokens = True
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = "|".join(map(re.escape, added))
         self.tokenize = self.tokenizer.model.tokenize
         self.letters = byte_letters()
         vocabulary = self.tokenizer.get_vocab()
@@ -113,13 +118,36 @@ class ChunkEncoder:
         self.hits[slots] += 1
         return slots
 
+    def holds_added(self, texts: pa.Array) -> np.ndarray:
+        """Which texts hold an added token."""
+        if not self.added:
+            return np.zeros(len(texts), bool)
+        return pc.fill_null(pc.match_substring_regex(texts, self.added), False).to_numpy(zero_copy_only=False)
+
+    def _whole(self, texts: list[str]) -> list[list[int]]:
+        self.tokenizer.encode_special_tokens = False
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        self.tokenizer.encode_special_tokens = True
+        return [t.ids for t in found]
+
     def encode(self, texts: pa.Array, end: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For slices of the column: all ids in a row, and the number of ids of each text.
 
         Null texts count as empty. `end` is appended to every text if given.
         """
         for part in text_slices(texts, SLICE_BYTES):
-            yield self._encode(pc.fill_null(part, ""), end)
+            part = pc.fill_null(part, "")
+            whole = self.holds_added(part)
+            if not whole.any():
+                yield self._encode(part, end)
+                continue
+            ids, counts = self._encode(pc.if_else(pa.array(whole), pa.scalar("", part.type), part), end)
+            found = self._whole(part.filter(pa.array(whole)).to_pylist())
+            sizes = np.array([len(x) for x in found])
+            places = (np.cumsum(counts) - counts)[whole]
+            ids = np.insert(ids, np.repeat(places, sizes), np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())))
+            counts[whole] += sizes
+            yield ids, counts
 
     def _encode(self, texts: pa.Array, end: int | None) -> tuple[np.ndarray, np.ndarray]:
         odd = pc.match_substring_regex(texts, FALSE_BORDER)

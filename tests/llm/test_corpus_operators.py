@@ -13,13 +13,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from pluvio.llm import personal_data as pii
 from pluvio.llm import toxicity, warc
 from pluvio.llm.content_sort import copy_groups, without_copies
 from pluvio.llm.decontaminate import GAPS, align, benchmark_matches, without_benchmark
 from pluvio.llm.edited_counts import cut_leaves, edited_token_counts
-from pluvio.llm.encoding import ChunkEncoder
 from pluvio.llm.near_duplicates import near_duplicate_groups
 from pluvio.llm.piece_lattice import PieceLattice, decoded_texts, sampled_pieces
 from pluvio.llm.ring import ring_shards
@@ -150,13 +150,13 @@ def test_archives_round_trip_and_refuse_damage(spark):
         list(warc.read_records(io.BytesIO(damaged)))
 
 
-ODD_TEXTS = [None, "", " ", "a  b", "tab\t x", "end ", "don't", "\n \n x", "<|endoftext|>", "日本 語", "▁ ▁x", "\x00", "x" * 3000, "The cat, the dog."]
+ODD_TEXTS = [None, "", " ", "a  b", "tab\t x", "end ", "don't", "\n \n x", "<|endoftext|>", "x  <|endoftext|> y", "日本 語", "▁ ▁x", "\x00", "x" * 3000, "The cat, the dog."]
 
 
 def test_token_store_matches_the_tokenizer(spark, bpe):
     rows = [(3 * k, t) for k, t in enumerate(ODD_TEXTS)] + [(3, "again"), (None, "no id")]
     got = sorted(encode_and_read(_docs(spark, rows), bpe).collect(), key=lambda r: r["start"])
-    encoder = ChunkEncoder(bpe).tokenizer
+    encoder = Tokenizer.from_file(bpe)
     expected = [(i, np.array([*encoder.encode(t or "", add_special_tokens=False).ids, 0], "<u4")) for i, t in rows]
     assert sorted((r["doc_id"] or -1, r["n_tokens"], r["ids_crc32"]) for r in got) == sorted((i or -1, len(x), zlib.crc32(x.tobytes())) for i, x in expected)
     assert [r["start"] for r in got] == np.cumsum([0] + [r["n_tokens"] for r in got])[:-1].tolist()
@@ -199,10 +199,11 @@ def test_segmentations_follow_their_weights(pieces):
 def test_edited_counts_equal_a_full_encoding(spark, bpe):
     rng = random.Random(1)
     texts = [" ".join(rng.choice(["one", "two,", "don't", "  ", "\n", "é"]) for _ in range(400)), "short", None]
-    edits = [[(rng.randrange(1200), rng.randrange(1200), rng.choice(["", " new", "x"])) for _ in range(6)], [(2, 99, "p e")], None]
+    texts += ["word " * 99 + " <|endoftext|>" + " word" * 99, "word " * 99 + " <|endof|>" + "  word" * 99]
+    edits = [[(rng.randrange(1200), rng.randrange(1200), rng.choice(["", " new", "x"])) for _ in range(6)], [(2, 99, "p e")], None, [(3, 4, "k")], [(503, 503, "text")]]
     rows = [(i, t, e) for i, (t, e) in enumerate(zip(texts, edits))]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, edits array<struct<start:int,end:int,new:string>>")
-    encoder = ChunkEncoder(bpe).tokenizer
+    encoder = Tokenizer.from_file(bpe)
     for r in edited_token_counts(docs, bpe).collect():
         text = texts[r["doc_id"]] or ""
         assert r["tokens_before"] == len(encoder.encode(text).ids)
