@@ -125,7 +125,7 @@ def copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", kee
     schema = StructType([
         StructField("doc_id", LongType()), StructField("_digest", BinaryType()), StructField("keep_id", LongType()),
         StructField("group_size", LongType()), StructField("_leads", BooleanType()), StructField("_edge", BooleanType()),
-    ])
+    ])
     ordered = _sorted_by_content(narrow, "doc_id", "text", keep)
     rows = stored(ordered.mapInArrow(partial(_runs, doc_id="doc_id", text="text"), schema), "copy-runs")
     best = F.max if keep == "largest" else F.min
@@ -138,7 +138,7 @@ def copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", kee
     outer = rows.where("_edge").join(F.broadcast(edges), "_digest").select(
         "doc_id", F.col("_keep").alias("keep_id"), F.col("_size").alias("group_size"),
         (F.col("_leads") & F.col("doc_id").eqNullSafe(F.col("_keep"))).alias("_leads"), "_digest",
-    )
+    )
     return inner.unionByName(outer).select(
         "doc_id", "keep_id", "group_size", F.col("_leads").alias("kept"), F.lower(F.hex("_digest")).alias("text_sha256")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pluvio.llm.content_sort import copy_groups
 from pluvio.llm.decontaminate import benchmark_matches
+from pluvio.llm.lexical_search import ranked_documents
 from pluvio.llm.near_duplicates import near_duplicate_groups
 from pluvio.llm.personal_data import fit_field, personal_data
 from pluvio.llm.piece_lattice import sampled_pieces
@@ -41,7 +42,7 @@ def document_shards(spark: SparkSession, base: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "ring_shard",
-    )
+    )
 
 
 def exact_copies(spark: SparkSession, base: str) -> DataFrame:
@@ -84,3 +85,8 @@ def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
     """E-mail and IP addresses, card and phone numbers of every document."""
     docs = _table(spark, base, "documents").select("doc_id", "text")
     return personal_data(docs, fit_field(docs))
+
+
+def documents_by_item(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that match each test item's words best, among all documents."""
+    return ranked_documents(_table(spark, base, "documents"), _table(spark, base, "benchmark"), best=10)

@@ -165,7 +165,7 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 1000) ->
     holders = (
         rows.where("digest is not null").groupBy("digest")
         .agg(F.max("page_id").alias("holder"), F.count("*").alias("n")).where("n > 1").drop("n")
-    )
+    )
     store, path = locate(folder)
     store.create_dir(path)
     shared = rows.join(holders, "digest", "left").select("page_id", "url", "payload", "holder")

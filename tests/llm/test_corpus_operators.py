@@ -139,7 +139,7 @@ def test_archives_round_trip_and_refuse_damage(spark):
     got = {r["page_id"]: r for r in warc.archive_and_read(pages).collect()}
     assert {i: (r["record_type"], r["refers_to"], r["payload_bytes"]) for i, r in got.items()} == {
         1: ("revisit", 2, 1200), 2: ("response", None, 1200), 3: ("response", None, 1), 4: ("response", None, 1), 5: ("response", None, 0)
-    }
+    }
     record = warc.format_record({"WARC-Type": "metadata", "WARC-Record-ID": "<urn:a>"}, b"block")
     assert [r.block for r in warc.read_records(io.BytesIO(record + record))] == [b"block", b"block"]
     assert list(warc.read_records(io.BytesIO(b""))) == []
