@@ -18,6 +18,9 @@ JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A row of hourly readings becomes hundreds of window values, so even partitions of
+    # little data are worth a task of their own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # The feature jobs build projections of hundreds of window expressions followed by
     # NULL filters; inferring constraints over those aliases costs minutes of planning
@@ -25,13 +28,17 @@ JOB_CONF = {
     "spark.sql.constraintPropagation.enabled": "false",
 }
 
+# Can only be set before a session starts. Recording where in Python each of thousands of
+# columns was made takes seconds a job.
+STATIC_CONF = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def build_session(master: str | None = None, app: str = "pluvio", conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the job settings applied."""
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
-    for key, value in {**JOB_CONF, **(conf or {})}.items():
+    for key, value in {**STATIC_CONF, **JOB_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
