@@ -86,3 +86,35 @@ def interpolate_time(
         stage = stage.where(F.greatest(*[F.col(f"_p_{c}").isNull() for c in channels]) == F.lit(False))
     others = [c for c in df.columns if c not in channels]
     return stage.select(*others, *out).select(*df.columns)
+
+
+def outages(grid: DataFrame, channels: list[str], key: str = KEY, ts: str = TS) -> DataFrame:
+    """Longest runs of hours in which a channel is null, with the values just before and after.
+
+    A value is null where the run touches that end of the series. `grid` has a row for every
+    hour.
+    """
+    hours = Window.partitionBy(key, "channel").orderBy(ts)
+    long = grid.select(key, ts, *channels).unpivot([key, ts], channels, "channel", "value")
+    around = long.select(
+        key,
+        ts,
+        "channel",
+        "value",
+        # The same number for all nulls between two values.
+        F.count("value").over(hours).alias("_run"),
+        F.lag("value").over(hours).alias("_before"),
+        F.lead("value").over(hours).alias("_after"),
+    )
+    return (
+        around.where(F.col("value").isNull())
+        .groupBy(key, "channel", "_run")
+        .agg(
+            F.min(ts).alias("first_hour"),
+            F.max(ts).alias("last_hour"),
+            F.count(F.lit(1)).alias("hours"),
+            F.max("_before").alias("value_before"),
+            F.max("_after").alias("value_after"),
+        )
+        .drop("_run")
+    )

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pluvio.plans.common import read_table
-from pluvio.plans.preprocess import ingest_hourly_readings
+from pluvio.plans.preprocess import clean_series, ingest_hourly_readings
 from pluvio.schema import (
+    CHANNELS,
     CSV_LINES_SCHEMA,
     KEY,
     RAW_LATE_SCHEMA,
+    RAIN,
     RAW_READINGS_SCHEMA,
     REGISTRY_SCHEMA,
     TS,
@@ -86,3 +88,37 @@ def upsert_late_readings(spark: SparkSession, base: str) -> DataFrame:
     """The curated table with late deliveries merged in: newest delivery per hour wins."""
     late = read_table(spark, base, "late_readings", RAW_LATE_SCHEMA)
     return upsert.upsert_raw(ingest_hourly_readings(spark, base), late)
+
+
+def series_changes(before: DataFrame, after: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Hours that differ between two clean series: added, removed, or changed in some channels."""
+    old = before.select(KEY, TS, F.struct(*CHANNELS, RAIN).alias("_old"))
+    new = after.select(KEY, TS, F.struct(*CHANNELS, RAIN).alias("_new"))
+
+    def differs(channel: str) -> Column:
+        a, b = F.col("_old")[channel], F.col("_new")[channel]
+        return ~F.coalesce(F.abs(a - b) <= tolerance, a.isNull() & b.isNull())
+
+    changed = F.array_compact(F.array(*[F.when(differs(c), F.lit(c)) for c in sorted(CHANNELS)]))
+    none = F.array().cast("array<string>")
+    change = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").otherwise("changed")
+    both = old.join(new, [KEY, TS], "full").select(
+        KEY,
+        TS,
+        change.alias("change"),
+        F.when(change == "changed", changed).otherwise(none).alias("changed_channels"),
+        F.col(f"_old.{RAIN}").cast("int").alias("rain_before"),
+        F.col(f"_new.{RAIN}").cast("int").alias("rain_after"),
+    )
+    return both.where((F.col("change") != "changed") | (F.size("changed_channels") > 0))
+
+
+def late_correction_impact(spark: SparkSession, base: str) -> DataFrame:
+    """Hours of the clean series that late deliveries change, add or remove.
+
+    Only stations with late rows are cleaned again, as no other can differ.
+    """
+    late = read_table(spark, base, "late_readings", RAW_LATE_SCHEMA).select(KEY).distinct()
+    before = ingest_hourly_readings(spark, base).join(late, KEY, "left_semi")
+    after = upsert_late_readings(spark, base).join(late, KEY, "left_semi")
+    return series_changes(clean_series(before), clean_series(after))

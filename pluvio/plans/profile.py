@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pluvio.operators import profile as prof
+from pluvio.operators.grid import outages
 from pluvio.plans.preprocess import clean_hourly_series, hourly_grid, ingest_hourly_readings
 from pluvio.schema import CHANNELS, CORE_CHANNELS, KEY, RAIN
 
@@ -62,3 +63,8 @@ def class_density(spark: SparkSession, base: str) -> DataFrame:
     long = prof.to_long(clean_hourly_series(spark, base), [KEY, RAIN], CORE_CHANNELS)
     out = prof.class_density(long, [KEY, RAIN])
     return out.select(KEY, "channel", RAIN, "point", "x", "density")
+
+
+def sensor_outages(spark: SparkSession, base: str) -> DataFrame:
+    """Every gap of every sensor on the hourly grid, with its length and the values around it."""
+    return outages(hourly_grid(spark, base), CHANNELS)
