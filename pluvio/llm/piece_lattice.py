@@ -6,7 +6,9 @@ beginning and picks each piece with its exact share. Random numbers come from th
 key, so a row gets the same segmentation on every run and any layout of the data.
 
 Pieces never hold a space except in front. Texts are therefore cut before each space, and
-the lattice of each distinct chunk is built once for many texts, for all chunks at once.
+the lattice of each distinct chunk is built once for many texts, for all chunks at once. The
+passes over it follow the longest chunk, so a text without spaces takes time and memory in
+proportion to its length, about 100 bytes for each of its own.
 """
 
 from __future__ import annotations
@@ -26,8 +28,6 @@ from pluvio.llm.shingles import BASE, INVERSE, powers, mix, text_slices
 SPACE_MARK = "▁"
 # Weight of a single byte, for characters that no piece spells.
 BYTE_WEIGHT = -15.0
-# Unbroken runs are cut at this length, which bounds the passes over the lattice.
-LONGEST_CHUNK = 1000
 FLAG_BITS = 22
 # Larger slices share more chunks, but their arrays cost more in fresh memory than that saves.
 SLICE_BYTES = 500_000
@@ -101,7 +101,9 @@ class PieceLattice:
         """For each byte, where its edges begin; for each edge, its piece and summed share."""
         end, size, pieces = self._edges(data, depth)
         # Bytes at one depth depend only on bytes at lower depths, so each depth is one step.
-        order = np.argsort(depth[end].astype(np.uint16), kind="stable")
+        depths = depth[end]
+        # Short numbers are sorted faster.
+        order = np.argsort(depths.astype(np.uint16) if depths.max() < 1 << 16 else depths, kind="stable")
         ends, sizes, weights = end[order], size[order], self.weight[pieces[order]]
         depths = depth[ends]
         groups = np.flatnonzero(np.diff(ends, prepend=-1))
@@ -138,7 +140,7 @@ class PieceLattice:
         ends = np.frombuffer(raw.buffers()[1], np.int64)[raw.offset : raw.offset + len(raw) + 1]
         data = np.frombuffer(raw.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
         ends = ends - ends[0]
-        depth = (np.arange(len(data)) - np.repeat(ends[:-1], np.diff(ends))) % LONGEST_CHUNK + 1
+        depth = (np.arange(len(data)) - np.repeat(ends[:-1], np.diff(ends))) + 1
         if not len(data):
             return np.zeros(0, np.int32), np.zeros(len(texts) + 1, np.int64)
         first, pieces, share = self._filter(data, depth)

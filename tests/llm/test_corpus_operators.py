@@ -249,3 +249,18 @@ def test_repeated_tokens_share_their_label():
 def test_word_borders():
     words, firsts = WordHasher()(pa.array(["A b\x0bC", None, " a b "]))
     assert firsts.tolist() == [0, 3, 3, 4] and len(set(words.tolist())) == 4
+
+
+def test_long_texts_without_spaces_have_no_forced_borders(pieces):
+    lattice = PieceLattice(pieces)
+    rng = random.Random(6)
+    text = "".join(rng.choice("日本語の文は空白を持たないので長い") for _ in range(1800))
+    keys = np.arange(40, dtype=np.uint64) * np.uint64(7919)
+    ids, borders = lattice.encode(pa.array([text] * 40), keys)
+    letters, ends = lattice.decode(ids, borders)
+    assert bytes(letters[: ends[1]]).decode() == text
+    cuts = np.zeros(len(text.encode()) + 1, int)
+    for first, last in zip(borders, borders[1:]):
+        cuts[np.cumsum(lattice.sizes[ids[first:last]])] += 1
+    inside = np.setdiff1d(np.arange(len(cuts)), np.cumsum([0] + [len(c.encode()) for c in text]))
+    assert cuts[inside].max() < 10
