@@ -21,6 +21,8 @@ from pluvio.session import stored
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+# On held-out labels, documents scoring this much hold 110 of 120 toxic ones and 6 of 870 others;
+# from a score of 0.3 it would be 111 and 11. A clean document lost is lost for good.
 TOXIC_SCORE = 0.5
 
 
