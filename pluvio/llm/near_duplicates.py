@@ -7,8 +7,10 @@ on their full shingle sets.
 
 Documents with equal sets are merged first. Within a bucket of candidates all documents
 are compared with one central document, not with each other. What stays apart is then
-compared with the rest of its group in blocks, so that no link between two components is
-missed and no group is expanded into all its pairs.
+compared with the rest of its group in blocks: first by packed signatures alone, and only
+documents with a likely partner in another component are compared on their texts. So no
+link between two components is missed, and pages that merely share boilerplate cost a few
+bytes each.
 """
 
 from __future__ import annotations
@@ -33,7 +35,10 @@ MINIMA = 128
 KEPT_BITS = 2
 # The estimate's standard deviation is at most 0.05; candidates pass up to four of them low.
 MARGIN = 0.2
+# Blocks of texts are small, as a task keeps the shingles of one; signatures take 32 bytes.
 QUERY_BLOCK, TARGET_BLOCK = 64, 1000
+SIGNATURE_QUERIES, SIGNATURE_TARGETS = 4096, 16384
+HUB_SALTS = 16
 
 PRINT_SCHEMA = "doc_id bigint, n_shingles bigint, set_key binary, bands array<bigint>, bits array<bigint>"
 
@@ -115,13 +120,66 @@ def _confirm(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Ite
         yield batch.select(["a", "b"]).take(pa.array(kept, pa.int64()))
 
 
+def _signatures(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).view(np.uint64).reshape(len(column), -1)
+
+
+def _probable(x: np.ndarray, y: np.ndarray, percent: int) -> np.ndarray:
+    """For each signature of x (rows) and y (columns): may their similarity reach `percent`?"""
+    diff = x[:, None, :] ^ y[None, :, :]
+    differing = np.bitwise_count((diff | diff >> np.uint64(1)) & np.uint64(0x5555555555555555)).sum(axis=2, dtype=np.int64)
+    return differing <= MINIMA * (1 - 1 / (1 << KEPT_BITS)) * (1 - percent / 100 + MARGIN)
+
+
+BLOCK = ["hub", "query_block", "target_block", "is_target"]
+MEETING_SCHEMA = "hub bigint, query_block bigint, target_block bigint, is_target boolean, id bigint, component bigint"
+
+
+def _meetings(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Documents with a probable partner in another component, and the block of texts where both meet.
+
+    Rows come by block of signatures, its queries first.
+    """
+    names = ("hub", "signature_queries", "signature_targets", "is_target", "id", "component", "own_query", "own_target")
+    block, queries = None, []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        hub, sq, st, is_target, i, component, q, t = (batch.column(n).to_numpy(zero_copy_only=False) for n in names)
+        bits = _signatures(batch.column("bits"))
+        key = np.stack([hub, sq, st, is_target.astype(np.int64)])
+        cuts = [0, *(np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1).tolist(), batch.num_rows]
+        out = [np.zeros((6, 0), np.int64)]
+        for lo, hi in zip(cuts, cuts[1:]):
+            if block != tuple(key[:3, lo]):
+                block, queries = tuple(key[:3, lo]), []
+            if not is_target[lo]:
+                queries.append((bits[lo:hi], i[lo:hi], component[lo:hi], q[lo:hi]))
+                continue
+            if not queries:
+                continue
+            queries = [tuple(np.concatenate(x) for x in zip(*queries))]
+            their_bits, ids, parts, blocks = queries[0]
+            for at in range(lo, hi, 256):
+                end = min(at + 256, hi)
+                near = _probable(their_bits, bits[at:end], percent) & (parts[:, None] != component[None, at:end])
+                a, b = np.nonzero(near)
+                if len(a):
+                    b += at
+                    same = np.full(len(a), hub[lo])
+                    sides = ((0, ids[a], parts[a]), (1, i[b], component[b]))
+                    out += [np.unique(np.stack([same, blocks[a], t[b], np.full(len(a), side), x, c]), axis=1) for side, x, c in sides]
+        columns = list(np.concatenate(out, axis=1))
+        columns[3] = columns[3].astype(bool)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [*BLOCK, "id", "component"])
+
+
 def _across(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Links between components in blocks: each block's queries come first, then its targets."""
     hasher, block, queries, linked = WordHasher(), None, [], set()
     for batch in batches:
         found = []
-        names = ("hub", "query_block", "target_block", "is_target", "id", "component")
-        rows = zip(*(batch.column(n).to_pylist() for n in names), shingle_sets(hasher, batch.column("text"), words))
+        rows = zip(*(batch.column(n).to_pylist() for n in (*BLOCK, "id", "component")), shingle_sets(hasher, batch.column("text"), words))
         for hub, query_block, target_block, is_target, i, component, shingles in rows:
             if block != (hub, query_block, target_block):
                 block, queries, linked = (hub, query_block, target_block), [], set()
@@ -159,10 +217,11 @@ def _stars(merged: DataFrame) -> DataFrame:
     return stored(members.join(hubs, "bucket").select("hub", "id").distinct(), "stars")
 
 
-def _remaining_links(stars: DataFrame, labels: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links between the components that share a hub, each pair of components tested in blocks."""
+def probable_meetings(stars: DataFrame, labels: DataFrame, bits: DataFrame, percent: int) -> DataFrame:
+    """Documents of a hub whose signature resembles one of another component, with their blocks of texts."""
     members = stars.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     parts = members.groupBy("hub", "component").agg(F.count("*").alias("n"))
+    outside = F.col("size") - F.col("main.n")
     groups = (
         parts.groupBy("hub")
         .agg(F.sum("n").alias("size"), F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("main"))
@@ -170,34 +229,45 @@ def _remaining_links(stars: DataFrame, labels: DataFrame, texts: DataFrame, word
         .select(
             "hub",
             F.col("main.component").alias("main"),
-            F.ceil((F.col("size") - F.col("main.n")) / QUERY_BLOCK).alias("query_blocks"),
+            F.ceil(outside / QUERY_BLOCK).alias("query_blocks"),
             F.ceil(F.col("size") / TARGET_BLOCK).alias("target_blocks"),
+            F.ceil(outside / SIGNATURE_QUERIES).alias("wide_queries"),
+            F.ceil(F.col("size") / SIGNATURE_TARGETS).alias("wide_targets"),
+            F.explode(F.sequence(F.lit(0), F.lit(HUB_SALTS - 1))).alias("salt"),
         )
     )
-    open_members = members.join(groups, "hub")
+    # A hub can hold a large share of all documents, so its members are spread over salts.
+    salted = members.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(HUB_SALTS)).cast("int"))
+    open_members = salted.join(groups, ["hub", "salt"]).join(bits, "id")
 
     def own(blocks: str) -> Column:
-        return F.array(F.pmod(F.xxhash64("id"), F.col(blocks)))
+        return F.pmod(F.xxhash64("id", F.lit(1)), F.col(blocks))
 
     def every(blocks: str) -> Column:
         return F.sequence(F.lit(0).cast("bigint"), F.col(blocks) - 1)
 
+    shared = ["hub", "id", "component", "bits", own("query_blocks").alias("own_query"), own("target_blocks").alias("own_target")]
     queries = open_members.where("component <> main").select(
-        "hub", "id", "component", F.lit(False).alias("is_target"), own("query_blocks").alias("q"), every("target_blocks").alias("t")
+        *shared, F.lit(False).alias("is_target"), F.array(own("wide_queries")).alias("q"), every("wide_targets").alias("t")
     )
     targets = open_members.select(
-        "hub", "id", "component", F.lit(True).alias("is_target"), every("query_blocks").alias("q"), own("target_blocks").alias("t")
+        *shared, F.lit(True).alias("is_target"), every("wide_queries").alias("q"), F.array(own("wide_targets")).alias("t")
     )
-    key = ["hub", "query_block", "target_block"]
+    key = ["hub", "signature_queries", "signature_targets"]
     blocks = (
         queries.unionByName(targets)
-        .withColumn("query_block", F.explode("q"))
-        .withColumn("target_block", F.explode("t"))
+        .withColumn("signature_queries", F.explode("q"))
+        .withColumn("signature_targets", F.explode("t"))
         .drop("q", "t")
-        .join(texts, "id")
         .repartition(*key)
         .sortWithinPartitions(*key, "is_target")
     )
+    return blocks.mapInArrow(partial(_meetings, percent=percent), MEETING_SCHEMA).distinct()
+
+
+def _remaining_links(meetings: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between components that share a hub, confirmed on the texts that meet in a block."""
+    blocks = meetings.join(texts, "id").repartition(*BLOCK[:3]).sortWithinPartitions(*BLOCK)
     return blocks.mapInArrow(partial(_across, words=words, percent=percent), "a bigint, b bigint")
 
 
@@ -239,7 +309,8 @@ def near_duplicate_groups(
         .select("a", "b", "a_text", "b_text")
     )
     labels = components(with_texts.mapInArrow(partial(_confirm, words=words, percent=percent), "a bigint, b bigint"))
-    joined = components(_remaining_links(stars, labels, texts, words, percent))
+    meetings = stored(probable_meetings(stars, labels, bits, percent), "meetings")
+    joined = components(_remaining_links(meetings, texts, words, percent))
 
     final = (
         merged.select("set_key", "id").join(labels, "id", "left")

@@ -7,6 +7,7 @@ import io
 import os
 import random
 import zlib
+from functools import partial
 from hashlib import sha256
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pluvio.llm import personal_data as pii
-from pluvio.llm import toxicity, warc
+from pluvio.llm import near_duplicates, toxicity, warc
 from pluvio.llm.content_sort import copy_groups, without_copies
 from pluvio.llm.decontaminate import GAPS, align, benchmark_matches, without_benchmark
 from pluvio.llm.edited_counts import cut_leaves, edited_token_counts
@@ -264,3 +265,28 @@ def test_long_texts_without_spaces_have_no_forced_borders(pieces):
         cuts[np.cumsum(lattice.sizes[ids[first:last]])] += 1
     inside = np.setdiff1d(np.arange(len(cuts)), np.cumsum([0] + [len(c.encode()) for c in text]))
     assert cuts[inside].max() < 10
+
+
+def test_shared_boilerplate_sends_few_texts(spark):
+    rng = random.Random(12)
+    shared = _words(rng, 60)
+    texts = [" ".join([*shared, *(f"own{i}x{k}" for k in range(60))]) for i in range(400)]
+    docs = _docs(spark, list(enumerate(texts)))
+    prints = docs.mapInArrow(partial(near_duplicates._prints, words=2), near_duplicates.PRINT_SCHEMA).withColumnRenamed("doc_id", "id")
+    hub = spark.range(400).selectExpr("0L as hub", "id")
+    alone = spark.createDataFrame([], "id bigint, component bigint")
+    assert near_duplicates.probable_meetings(hub, alone, prints.select("id", "bits"), 80).count() < 40
+    near = docs.unionByName(_docs(spark, [(1000 + i, texts[i] + " more") for i in range(400)]))
+    groups = {r["doc_id"]: r["component_id"] for r in near_duplicate_groups(near, words=2).collect()}
+    assert groups == {i: i % 1000 for i in groups}
+
+
+def test_members_of_a_hub_meet_across_components(spark):
+    rng = random.Random(13)
+    texts = {i: _words(rng, 80) for i in range(50)}
+    docs = _docs(spark, [(i, " ".join(w)) for i, w in texts.items()] + [(100 + i, " ".join([*w, "end"])) for i, w in texts.items()])
+    prints = docs.mapInArrow(partial(near_duplicates._prints, words=2), near_duplicates.PRINT_SCHEMA).withColumnRenamed("doc_id", "id")
+    hub, alone = docs.selectExpr("0L as hub", "doc_id as id"), spark.createDataFrame([], "id bigint, component bigint")
+    meetings = near_duplicates.probable_meetings(hub, alone, prints.select("id", "bits"), 80)
+    links = near_duplicates._remaining_links(meetings, docs.withColumnRenamed("doc_id", "id"), 2, 80).collect()
+    assert {frozenset(r) for r in links} == {frozenset((i, 100 + i)) for i in texts}
