@@ -1,13 +1,18 @@
 """Personal data in texts: patterns, and a skip-chain conditional random field on top.
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers. The field then labels
-every token with a digit or an @ in its document. Neighbouring tokens share potentials, and
-so do distant ones that repeat or resemble each other; loopy message passing makes their
-labels agree. Tokens that it is sure of become further spans.
+every token with a digit, an @ or a spelled-out @ in its document. Neighbouring tokens share
+potentials, and so do distant ones that repeat or resemble each other; loopy message passing
+makes their labels agree. Tokens that it is sure of become further spans.
+
+To find what the patterns miss, the field learns from their matches written in other ways
+(phone numbers without a +, other separators, masked dots and @) and from dates, versions,
+prices and order numbers put in the same places.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -27,16 +32,23 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-# Tokens that the field labels: anything between white space with a digit or an @.
-TOKEN = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*")
+# Tokens that the field labels: anything between white space with a digit, an @ or [at].
+MARK = r"[0-9@]|[\[(]at[\])]"
+TOKEN = re.compile(rf"(?<!\S)(?:(?!{MARK})\S)*+(?:{MARK})\S*")
+OPENING, CLOSING = "\"'<[{,;:", ".,;:!?\"'>]}"
 
 FEATURE_BUCKETS = 1 << 12
 LABELS = len(KINDS) + 1
+FEATURES = 8
 EDGE_KINDS = 3  # next to each other, same token again, same shape again
 ROUNDS = 10
 TRAINING_STEPS, RATE = 200, 0.05
 SAMPLE_DOCUMENTS = 1000
 SURE = 0.9
+# Other spellings and look-alikes made of each known span, and the text kept around them.
+SPELLINGS, AROUND = 6, 60
+# Neighbouring tokens join into one span up to so many digits.
+MOST_DIGITS = (64, 12, 19, 15)
 
 Span = tuple[int, int, int]  # start, kind, end
 FOUND = "doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base_sha256 string, spans string"
@@ -77,39 +89,97 @@ def format_spans(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
 
 
+def other_spelling(kind: int, value: str, rng: random.Random) -> str:
+    """A match of a pattern, written so that the pattern no longer finds it."""
+    digits = "".join(c for c in value if "0" <= c <= "9")
+    if kind == 0:
+        return value.replace("@", rng.choice(("[at]", "(at)", "[@]", "(@)")))
+    if kind == 1:
+        return value.replace(".", rng.choice(("[.]", "(.)", "[dot]")))
+    if kind == 2:
+        return rng.choice("./_").join(digits[k : k + 4] for k in range(0, len(digits), 4))
+    area, office, line = digits[-10:-7], digits[-7:-4], digits[-4:]
+    forms = ("{}-{}-{}", "({}) {}-{}", "({}){}-{}", "{}.{}.{}", "{} {} {}", "{}/{}-{}", "001 {} {} {}", "1-{}-{}-{}")
+    return rng.choice(forms).format(area, office, line)
+
+
+def look_alike(rng: random.Random) -> str:
+    """A number that is no personal data of the four kinds."""
+    year, month, day = rng.randint(1900, 2099), rng.randint(1, 12), rng.randint(1, 31)
+    a, b, c = (rng.randint(0, 10 ** rng.randint(1, 4)) for _ in range(3))
+    forms = (
+        f"{year}-{month:02}-{day:02}", f"{day}.{month}.{year}", f"{month}/{day}/{year}", f"{year}-{year + day}", f"{month}:{day:02}",
+        f"{month:02}:{day:02}:{day:02}", f"v{month}.{day}.{a}", f"{month}.{day}.{a}", f"#{a}{b}{c}", f"${a},{100 + day}.{month:02}",
+        f"{year}{month:02}{day:02}", f"{100 + day}-{10 + month}-{year}", f"978-{month}-{10 + day}-{year}{10 + day}-{month % 10}",
+        f"{a} {b} {c}", f"{a}-{b}", f"{a}.{b}", f"{rng.randrange(10 ** rng.randint(1, 16))}", f"{a}%", f"@{chr(97 + month)}{chr(97 + day % 26)}{a}",
+    )
+    return rng.choice(forms)
+
+
+def varied_copies(text: str, spans: list[Span]) -> Iterator[tuple[str, list[Span]]]:
+    """The surroundings of each span with another spelling of it, then with a look-alike in its place."""
+    rng = random.Random(crc32(text.encode()))
+    for start, kind, end in spans:
+        before, after = text[max(0, start - AROUND) : start], text[end : end + AROUND]
+        for _ in range(SPELLINGS):
+            value = other_spelling(kind, text[start:end], rng)
+            yield before + value + after, [(len(before), kind, len(before) + len(value))]
+            yield before + look_alike(rng) + after, []
+
+
 def _shape(token: str) -> str:
     return re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]", "9", token))[:40]
 
 
+def _digits(token: str) -> str:
+    return "".join(c for c in token if "0" <= c <= "9")
+
+
 class TokenGraph:
     """Labelled tokens of several documents and the edges between them."""
 
     def __init__(self, texts: list[str], known: list[list[Span]]) -> None:
-        self.document, self.start, self.end, self.label = [], [], [], []
+        self.document, self.start, self.end, self.label, self.size = [], [], [], [], []
         features, edges = [], []
         for d, (text, spans) in enumerate(zip(texts, known)):
             last: dict[str, int] = {}
-            at, before = 0, None
+            at, first = 0, len(self.start)
+            runs: list[list[str]] = []  # tokens of numbers written in several parts, one list for each token
             for m in TOKEN.finditer(text):
-                i, token, shape = len(self.start), m[0], _shape(m[0])
-                while at < len(spans) and spans[at][2] <= m.start():
+                i = len(self.start)
+                token = m[0].rstrip(CLOSING) or m[0]
+                end = m.start() + len(token)
+                token = token.lstrip(OPENING) or token
+                start, shape = end - len(token), _shape(token)
+                while at < len(spans) and spans[at][2] <= start:
                     at += 1
-                inside = at < len(spans) and spans[at][0] < m.end()
+                inside = at < len(spans) and spans[at][0] < end
+                follows = i > first and start - self.end[-1] == 1 and "a" not in shape and "a" not in _shape(runs[-1][-1])
+                if i > first and start - self.end[-1] <= 1:
+                    edges.append((0, i - 1, i))
+                runs.append(runs[-1] if follows and len(runs[-1]) < 8 else [])
+                runs[-1].append(token)
                 self.document.append(d)
-                self.start.append(m.start())
-                self.end.append(m.end())
+                self.start.append(start)
+                self.end.append(end)
                 self.label.append(spans[at][1] + 1 if inside else 0)
-                size = min(sum("0" <= c <= "9" for c in token), 20)
-                near = text[max(0, m.start() - 2) : m.start()]
-                features.append([crc32(f.encode()) % FEATURE_BUCKETS for f in ("", f"s{shape}", f"n{size}", f"b{_shape(near)}{shape[:3]}")])
-                if before is not None and m.start() - self.end[before] <= 1:
-                    edges.append((0, before, i))
+                self.size.append(len(_digits(token)))
+                near = text[max(0, start - 2) : start]
+                signs = "".join(sorted(set(re.sub(r"[^\W_]", "", token))))[:8]
+                # The token's shape, also with one sign for each run of digits; its size, signs and what stands before it.
+                coarse = re.sub("9+", "9", shape)
+                features.append(["", f"s{shape}", f"c{coarse}", f"m{signs}", f"n{min(self.size[-1], 20)}", f"b{_shape(near)}{shape[:3]}"])
                 # Each token is tied to the last one like it, which links all repeats in a row.
                 for kind, key in ((1, "t" + token), (2, "s" + shape)):
                     if key in last and (kind == 1 or last[key] != last.get("t" + token)):
                         edges.append((kind, last[key], i))
-                last["t" + token] = last["s" + shape] = before = i
-        self.features = np.array(features, np.int64).reshape(-1, 4)
+                last["t" + token] = last["s" + shape] = i
+            for own, run in zip(features[first:], runs):
+                digits = _digits("".join(run))
+                valid = 14 <= len(digits) <= 19 and _luhn(digits)
+                own += [f"r{_shape(' '.join(run))}", f"d{min(len(digits), 20)}{valid}"]
+        hashed = [[crc32(f.encode()) % FEATURE_BUCKETS for f in own] for own in features]
+        self.features = np.array(hashed, np.int64).reshape(-1, FEATURES)
         self.edges = np.array(edges, np.int64).reshape(-1, 3)
 
 
@@ -165,29 +235,48 @@ class SkipChainField:
 
 
 def further_spans(graph: TokenGraph, beliefs: np.ndarray) -> list[tuple[int, Span]]:
-    """(document, span) for tokens outside all patterns whose label is sure."""
+    """(document, span) for tokens outside all patterns whose label is sure; parts of one number are joined."""
     best = beliefs.argmax(axis=1)
     sure = np.flatnonzero((best > 0) & (np.array(graph.label) == 0) & (beliefs.max(axis=1) >= SURE))
-    return [(graph.document[i], (graph.start[i], int(best[i]) - 1, graph.end[i])) for i in sure]
+    found: list[tuple[int, Span]] = []
+    last, digits = -2, 0
+    for i in sure.tolist():
+        kind = int(best[i]) - 1
+        joins = i == last + 1 and found[-1][0] == graph.document[i] and found[-1][1][1] == kind and graph.start[i] - graph.end[last] == 1
+        if joins and digits + graph.size[i] <= MOST_DIGITS[kind]:
+            found[-1] = (graph.document[i], (found[-1][1][0], kind, graph.end[i]))
+            digits += graph.size[i]
+        else:
+            found.append((graph.document[i], (graph.start[i], kind, graph.end[i])))
+            digits = graph.size[i]
+        last = i
+    return found
+
+
+def learn(texts: list[str]) -> SkipChainField:
+    """Train on texts, with the patterns' spans as labels, and on varied copies of those spans."""
+    rows = [(text, pattern_spans(text)) for text in texts]
+    rows += [copy for text, spans in rows for copy in varied_copies(text, spans)]
+    return SkipChainField().fit(TokenGraph([text for text, _ in rows], [spans for _, spans in rows]))
 
 
 def fit_field(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> SkipChainField:
     """Train on at most `sample` documents with digits or @, chosen by a hash of their identifier.
 
-    The patterns' spans are the labels.
+    The patterns' spans and varied copies of them are the labels.
     """
     with_tokens = docs.where(F.col("text").rlike("[0-9@]") & F.col("doc_id").isNotNull()).select("doc_id").distinct()
     chosen = with_tokens.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     texts = [r["text"] for r in docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").collect() if r["text"]]
     texts.sort()
-    return SkipChainField().fit(TokenGraph(texts, [pattern_spans(t) for t in texts]))
+    return learn(texts)
 
 
 def _find(batches: Iterator[pa.RecordBatch], field: SkipChainField) -> Iterator[pa.RecordBatch]:
     empty = sha256(b"").hexdigest()
     for batch in batches:
         column = pc.fill_null(batch.column("text"), "")
-        rows = np.flatnonzero(pc.match_substring_regex(column, "[0-9@]").to_numpy(zero_copy_only=False))
+        rows = np.flatnonzero(pc.match_substring_regex(column, MARK).to_numpy(zero_copy_only=False))
         counts = np.zeros((batch.num_rows, len(KINDS)), np.int64)
         digests, written = [empty] * batch.num_rows, [""] * batch.num_rows
         for lo in range(0, len(rows), 256):

@@ -240,6 +240,30 @@ def test_patterns_and_field(spark):
     assert rows[2]["spans"] == "" and rows[2]["n_email"] == 0
 
 
+def test_field_finds_other_spellings_and_leaves_look_alikes():
+    def texts(seed, n):
+        # Made-up personal data among invented words.
+        rng = random.Random(seed)
+        part = lambda k: "".join(rng.choice("0123456789") for _ in range(k))
+        values = (
+            lambda: f"user{part(2)}@mail{part(1)}.example.com",
+            lambda: ".".join(str(rng.randrange(256)) for _ in range(4)),
+            lambda: rng.choice(("4111 1111 1111 1111", "5500-0000-0000-0004")),
+            lambda: f"+1 {part(3)} 555 {part(4)}",
+        )
+        return [" ".join([*_words(rng, 9), values[i % 4](), "then", pii.look_alike(rng), "and", *_words(rng, 9)]) for i in range(n)]
+
+    field = pii.learn(texts(1, 160))
+    rows = [copy for text in texts(2, 80) for copy in pii.varied_copies(text, pii.pattern_spans(text))]
+    graph = pii.TokenGraph([t for t, _ in rows], [pii.pattern_spans(t) for t, _ in rows])
+    found = set(pii.further_spans(graph, field.beliefs(graph)))
+    # A look-alike may match a pattern by chance; such spans are not the field's to find.
+    known = {(d, s) for d, (t, spans) in enumerate(rows) for s in spans if s not in pii.pattern_spans(t)}
+    assert len(found & known) >= 0.9 * len(known) and len(found & known) >= 0.9 * len(found)
+    plain = pii.TokenGraph(["on 2024-05-17 at 12:30, v1.2.3"], [[]])
+    assert pii.further_spans(plain, field.beliefs(plain)) == []
+
+
 def test_repeated_tokens_share_their_label():
     graph = pii.TokenGraph(["id 77-1 then 77-1 again"], [[(3, 3, 7)]])
     field = pii.SkipChainField()
