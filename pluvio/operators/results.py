@@ -7,25 +7,14 @@ from pyspark.sql import functions as F
 
 from pluvio.schema import RESULT_METRICS
 
-# Upper bound on distinct model names accepted when completing the result grid.
-MAX_MODELS = 1000
-
-
-def model_names(results: DataFrame) -> list[str]:
-    """The distinct model names, sorted; a bounded enumeration checked before collecting."""
-    names = results.select("model").distinct().limit(MAX_MODELS + 1).collect()
-    if len(names) > MAX_MODELS:
-        raise ValueError(f"more than {MAX_MODELS} model names")
-    return sorted(r["model"] for r in names if r["model"] is not None)
-
-
-def complete_grid(results: DataFrame, models: list[str]) -> DataFrame:
+def complete_grid(results: DataFrame) -> DataFrame:
     """Every (run, feature set present in the run) gets every model; missing metrics are 0."""
     rows = results.dropDuplicates()
+    names = rows.select(F.collect_set("model"))
     metrics = [*RESULT_METRICS, "time_s"]
     runs = rows.groupBy("run_id").agg(F.min("run_at").alias("run_at"), F.min("station_code").alias("station_code"))
     sets = rows.select("run_id", "feature_set").distinct()
-    grid = sets.select("run_id", "feature_set", F.explode(F.array(*[F.lit(m) for m in models])).alias("model"))
+    grid = sets.select("run_id", "feature_set", F.explode(names.scalar()).alias("model"))
     filled = grid.join(rows.select("run_id", "feature_set", "model", *metrics), ["run_id", "feature_set", "model"], "left")
     return filled.join(runs, "run_id").select(
         "run_id", "run_at", "station_code", "feature_set", "model",

@@ -239,8 +239,8 @@ def top_ccf_lags(spark: SparkSession, base: str) -> DataFrame:
 # ---- whole feature sets --------------------------------------------------------------
 
 
-def custom_wide(df: DataFrame, lag_entries: list[tuple[str, int]], channels: list[str] = CORE_CHANNELS) -> DataFrame:
-    """The hand-made feature set wide, warm-up rows removed; carries `target`."""
+def custom_columns(df: DataFrame, lag_entries: list[tuple[str, int]], channels: list[str] = CORE_CHANNELS) -> DataFrame:
+    """The hand-made feature set wide, with nulls where a series has too few earlier rows; carries `target`."""
     require_channels(df, channels)
     df = reject_nulls(df, channels)
     w = _w()
@@ -258,9 +258,13 @@ def custom_wide(df: DataFrame, lag_entries: list[tuple[str, int]], channels: lis
         *fx.cyclic_time(TS),
         *fx.lag_features(lag_entries, w),
     )
-    second = first.select("*", *fx.diff_products(channels))
-    features = [c for c in second.columns if c not in ids]
-    return fx.complete_rows(second, features)
+    return first.select("*", *fx.diff_products(channels))
+
+
+def custom_wide(df: DataFrame, lag_entries: list[tuple[str, int]], channels: list[str] = CORE_CHANNELS) -> DataFrame:
+    """The hand-made feature set wide, warm-up rows removed; carries `target`."""
+    wide = custom_columns(df, lag_entries, channels)
+    return fx.complete_rows(wide, [c for c in wide.columns if c not in (*IDS, TARGET)])
 
 
 def fitted_ccf_lags(targets: DataFrame) -> list[tuple[str, int]]:

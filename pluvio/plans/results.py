@@ -15,8 +15,7 @@ def _history(spark: SparkSession, base: str) -> DataFrame:
 
 def complete_result_grid(spark: SparkSession, base: str) -> DataFrame:
     """Every feature set of a run with every model, 0 for missing metrics."""
-    history = _history(spark, base)
-    return res.complete_grid(history, res.model_names(history))
+    return res.complete_grid(_history(spark, base))
 
 
 def best_model_by_metric(spark: SparkSession, base: str) -> DataFrame:
