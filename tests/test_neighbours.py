@@ -79,3 +79,21 @@ def test_vote_is_share_of_rainy_neighbours(spark, small):
     test = targets.where("split = 'test'").select("station_code", "Datetime", "target").toPandas()
     labels = test.set_index(["station_code", "Datetime"])["target"].sort_index()
     assert (votes["label"].to_numpy() == labels.to_numpy()).all()
+
+
+def test_parts_and_many_copies_match_brute_force(spark):
+    # made-up clusters over many parts; a hundred candidates are copies of one another
+    rng = np.random.default_rng(3)
+    pts = rng.normal(size=(900, 3)) + rng.integers(0, 4, size=(900, 1)) * 3
+    pts[200:300] = pts[0]
+    df = pd.DataFrame(pts, columns=["a", "b", "c"])
+    df["station_code"] = [f"S{i % 5}" for i in range(len(df))]
+    df["Datetime"] = np.arange(len(df))
+    keys, features = ["station_code", "Datetime"], ["a", "b", "c"]
+    queries, cands = df.iloc[:90], df.iloc[90:]
+    got = knn_search(
+        spark.createDataFrame(queries), spark.createDataFrame(cands), keys, keys, features, k=5, bucket_rows=8, part_rows=40
+    ).toPandas()
+    exp = brute_force(queries, cands, features, 5)
+    _same(got[exp.columns.tolist()], exp)
+    assert not len(knn_search(spark.createDataFrame(queries), spark.createDataFrame(cands).where("a is null"), keys, keys, features).take(1))
