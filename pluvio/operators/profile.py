@@ -9,10 +9,16 @@ per-group statistics table back to the values.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 
 def to_long(df: DataFrame, ids: list[str], channels: list[str]) -> DataFrame:
@@ -135,21 +141,77 @@ def correlation_with(df: DataFrame, group: list[str], channels: list[str], label
     return long.select(*group, "channel", "r", F.row_number().over(w).cast("int").alias("rank"))
 
 
+def _pair_sums(x: np.ndarray) -> np.ndarray:
+    """For every channel pair (a, b), over the rows of `x` where both are present: their number, the
+    mean, squared deviations, minimum and maximum of a, and the product of both deviations."""
+    there = ~np.isnan(x)
+    with_each = there.astype(float)
+    rows = with_each.T @ with_each
+    middle = np.where(there, x, 0).sum(axis=0) / np.maximum(there.sum(axis=0), 1)
+    apart = np.where(there, x - middle, 0)
+    sums, count = apart.T @ with_each, np.maximum(rows, 1)
+    low = np.stack([np.where(there & there[:, [j]], x, np.inf).min(axis=0) for j in range(x.shape[1])], axis=1)
+    high = np.stack([np.where(there & there[:, [j]], x, -np.inf).max(axis=0) for j in range(x.shape[1])], axis=1)
+    squares = (apart**2).T @ with_each - sums**2 / count
+    return np.stack([rows, middle[:, None] + sums / count, squares, low, high, apart.T @ apart - sums * sums.T / count])
+
+
+def _merged(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The sums of two sets of rows taken together."""
+    rows = one[0] + other[0]
+    share, gap = other[0] / np.maximum(rows, 1), np.where((one[0] > 0) & (other[0] > 0), other[1] - one[1], 0)
+    mean = np.where(one[0] > 0, one[1] + gap * share, other[1])
+    between = one[0] * share
+    return np.stack([
+        rows, mean, one[2] + other[2] + gap**2 * between, np.minimum(one[3], other[3]), np.maximum(one[4], other[4]),
+        one[5] + other[5] + gap * gap.T * between,
+    ])
+
+
+def _groups(batch: pa.RecordBatch, keys: list[str]) -> Iterator[tuple[tuple, np.ndarray]]:
+    """The rows of each group of a batch."""
+    codes = batch.select(keys).to_pandas().groupby(keys, dropna=False, sort=False).ngroup().to_numpy()
+    order = np.argsort(codes, kind="stable")
+    for rows in np.split(order, np.flatnonzero(np.diff(codes[order])) + 1):
+        if len(rows):
+            yield tuple(batch.column(k)[int(rows[0])].as_py() for k in keys), rows
+
+
 def correlation_pairs(df: DataFrame, group: list[str], channels: list[str]) -> DataFrame:
-    """n and r for every unordered channel pair (a before b in `channels`), pairwise complete."""
-    pairs = list(combinations(channels, 2))
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        ca, cb = F.col(a).cast("double"), F.col(b).cast("double")
-        both = ca.isNotNull() & cb.isNotNull()
-        aggs += [F.count_if(both).alias(f"_n{i}"), pearson(ca, cb).alias(f"_r{i}")]
-    wide = df.groupBy(*group).agg(*aggs)
-    rows = [
-        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(f"_n{i}").alias("n"),
-                 F.when(F.col(f"_n{i}") >= 2, F.col(f"_r{i}")).alias("r"))
-        for i, (a, b) in enumerate(pairs)
-    ]
-    return wide.select(*group, F.inline(F.array(*rows)))
+    """n and r for every unordered channel pair (a before b in `channels`), pairwise complete.
+
+    Tasks sum up all pairs of their rows at once as matrix products; what they send on is one
+    small row for each task and group.
+    """
+    size = len(channels)
+    pairs = list(combinations(range(size), 2))
+    rows = df.select(*group, *[F.col(c).cast("double").alias(c) for c in channels])
+    keys = [rows.schema[g] for g in group]
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[tuple, np.ndarray] = {}
+        for batch in batches:
+            x = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False) for c in channels])
+            for key, own in _groups(batch, group):
+                sums = _pair_sums(x[own])
+                found[key] = _merged(found[key], sums) if key in found else sums
+        for key, sums in found.items():
+            yield pa.RecordBatch.from_arrays([*(pa.array([k], t) for k, t in zip(key, types)), pa.array([sums.ravel()])], [*group, "sums"])
+
+    def correlated(table: pa.Table) -> pa.Table:
+        n, _, squares, low, high, products = reduce(_merged, (np.array(s).reshape(6, size, size) for s in table.column("sums").to_pylist()))
+        out = []
+        for i, j in pairs:
+            known = n[i, j] >= 2 and low[i, j] < high[i, j] and low[j, i] < high[j, i]
+            r = float(products[i, j] / np.sqrt(squares[i, j] * squares[j, i])) if known else None
+            out.append((channels[i], channels[j], int(n[i, j]), r))
+        first = [pa.array([table.column(g)[0].as_py()] * len(out), t) for g, t in zip(group, types)]
+        return pa.Table.from_arrays([*first, *(pa.array(c, t) for c, t in zip(zip(*out), (pa.string(), pa.string(), pa.int64(), pa.float64())))], [*group, "a", "b", "n", "r"])
+
+    types = [to_arrow_type(k.dataType) for k in keys]
+    partial = rows.mapInArrow(summed, StructType([*keys, StructField("sums", ArrayType(DoubleType()))]))
+    result = StructType([*keys, StructField("a", StringType()), StructField("b", StringType()), StructField("n", LongType()), StructField("r", DoubleType())])
+    return partial.groupBy(*group).applyInArrow(correlated, result)
 
 
 def collinear(pairs: DataFrame, group: list[str], threshold: float = 0.9) -> DataFrame:
@@ -163,8 +225,8 @@ def class_density(long_df: DataFrame, group: list[str], points: int = 200) -> Da
     """Gaussian kernel density per group and channel on a grid of `points` points.
 
     Bandwidth s * n^(-1/5) (s the sample std); the grid spans min - 3 bw to max + 3 bw.
-    Each value's kernel at every grid point is generated inside the task and summed with
-    partial aggregation, so the value-by-point products never cross a shuffle.
+    Tasks sum the kernels of their values at all grid points as arrays, so no row is made for
+    a value and a point; one array for each task and group is sent on.
     """
     keys = [*group, "channel"]
     values = long_df.where(F.col("x").isNotNull())
@@ -180,10 +242,25 @@ def class_density(long_df: DataFrame, group: list[str], points: int = 200) -> Da
     def grid_x(i: Column) -> Column:
         return start + i.cast("double") * step
 
-    points_col = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("_p")
-    expanded = values.join(stats, keys).select(*keys, "x", "n", "bw", "lo", "hi", points_col)
-    kernel = F.exp(-0.5 * F.pow((grid_x(F.col("_p")) - F.col("x")) / F.col("bw"), 2))
-    summed = expanded.groupBy(*keys, "n", "bw", "lo", "hi", "_p").agg(F.sum(kernel).alias("_s"))
+    shape = [*keys, "n", "bw", "lo", "hi"]
+    joined = values.join(stats, keys).select(*shape, "x")
+    fields = [joined.schema[c] for c in shape]
+    types = [to_arrow_type(f.dataType) for f in fields]
+
+    def kernels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[tuple, np.ndarray] = {}
+        for batch in batches:
+            all_x = batch.column("x").to_numpy()
+            for key, own in _groups(batch, shape):
+                _, bw, lo, hi = key[-4:]
+                at = lo - 3 * bw + np.arange(points) * ((hi - lo + 6 * bw) / (points - 1))
+                x, times = np.unique(all_x[own], return_counts=True)
+                found[key] = found.get(key, 0) + np.exp(-0.5 * ((at[:, None] - x) / bw) ** 2) @ times
+        for key, sums in found.items():
+            yield pa.RecordBatch.from_arrays([*(pa.array([k], t) for k, t in zip(key, types)), pa.array([sums])], [*shape, "sums"])
+
+    partial = joined.mapInArrow(kernels, StructType([*fields, StructField("sums", ArrayType(DoubleType()))]))
+    summed = partial.select(*shape, F.posexplode("sums").alias("_p", "_k")).groupBy(*shape, "_p").agg(F.sum("_k").alias("_s"))
     norm = F.col("n") * F.col("bw") * F.lit(math.sqrt(2 * math.pi))
     return summed.select(
         *keys, (F.col("_p") + 1).cast("int").alias("point"), grid_x(F.col("_p")).alias("x"), (F.col("_s") / norm).alias("density")
