@@ -5,6 +5,7 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from pluvio.operators import features as fx
 from pluvio.operators.series import chunk_series, series_window
@@ -214,3 +215,24 @@ def test_chunked_windows_equal_whole_series(spark, frame):
     got = _wide(pieces, None)
     for c in [c for c in whole.columns if c.startswith("Humidity_")]:
         _close(got[c], whole[c])
+
+
+def test_frames_go_on_over_batches_and_skip_nulls(spark, frame):
+    holes = F.when(F.hour("Datetime") % 5 != 3, F.col("Humidity")).alias("Humidity")
+    df = frame[1].select(*KEYS, "Datetime", "Pressure", holes)
+    w, channels = series_window(KEYS, "Datetime"), ["Pressure", "Humidity"]
+    expected = _wide(df.select(*KEYS, "Datetime", *fx.rolling_moments(channels, w), *fx.rolling_bank(channels, w)))
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        out = _wide(FP.with_bank(FP.with_moments(df, channels), channels))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    for name in expected.columns[3:]:
+        _close(out[name], expected[name], 1e-7)
+
+
+def test_rolling_moments_job_gives_frames_no_window_expressions(spark, small):
+    # one window expression for each frame and moment takes milliseconds a row
+    plan = FP.rolling_moments(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "skewness" not in plan and "kurtosis" not in plan
