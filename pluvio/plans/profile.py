@@ -12,9 +12,14 @@ from pluvio.schema import CHANNELS, CORE_CHANNELS, KEY, RAIN
 G = [KEY]
 
 
+def by_station(spark: SparkSession, base: str) -> DataFrame:
+    """Curated rows, brought together by station, so that a task holds the quantiles of few stations."""
+    return ingest_hourly_readings(spark, base).repartition(KEY)
+
+
 def approx_channel_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate 5th, 25th, 50th, 75th and 95th percentiles of every channel per station."""
-    long = prof.to_long(ingest_hourly_readings(spark, base), G, CHANNELS)
+    long = prof.to_long(by_station(spark, base), G, CHANNELS)
     return prof.approx_quantiles(long, G)
 
 
