@@ -82,7 +82,8 @@ def histogram(long_df: DataFrame, group: list[str]) -> DataFrame:
     step = (F.col("hi") - F.col("lo")) / F.col("bins")
     # The quotient is rounded and may miss by one bin; the edges themselves decide.
     near = F.least(F.floor((F.col("x") - F.col("lo")) / step) + 1, F.col("bins"))
-    guess = values.join(shaped, keys).select("*", F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(near).alias("_b"))
+    # A row for each group and channel is small; the values then stay where they are.
+    guess = values.join(F.broadcast(shaped), keys).select("*", F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(near).alias("_b"))
     below = F.col("x") < F.col("lo") + (F.col("_b") - 1) * step
     above = (F.col("x") >= F.col("lo") + F.col("_b") * step) & (F.col("_b") < F.col("bins"))
     placed = F.when(below, F.col("_b") - 1).when(above, F.col("_b") + 1).otherwise(F.col("_b"))

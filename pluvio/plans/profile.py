@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pluvio.operators import profile as prof
 from pluvio.operators.grid import outages
-from pluvio.plans.preprocess import clean_hourly_series, hourly_grid, ingest_hourly_readings
+from pluvio.plans.preprocess import clean_hourly_series, clean_series, hourly_grid, ingest_hourly_readings
 from pluvio.schema import CHANNELS, CORE_CHANNELS, KEY, RAIN
+from pluvio.session import stored
 
 G = [KEY]
 
@@ -17,6 +18,11 @@ def by_station(spark: SparkSession, base: str) -> DataFrame:
     return ingest_hourly_readings(spark, base).repartition(KEY)
 
 
+def stored_series(spark: SparkSession, base: str) -> DataFrame:
+    """The clean series, stored for jobs that look at each value twice, and brought together by station."""
+    return stored(clean_series(stored(ingest_hourly_readings(spark, base), "curated")), "clean-series").repartition(KEY)
+
+
 def approx_channel_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate 5th, 25th, 50th, 75th and 95th percentiles of every channel per station."""
     long = prof.to_long(by_station(spark, base), G, CHANNELS)
@@ -37,7 +43,7 @@ def missing_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def channel_histogram(spark: SparkSession, base: str) -> DataFrame:
     """Equal-width histogram of each channel per station over the clean series."""
-    long = prof.to_long(clean_hourly_series(spark, base), G, CHANNELS)
+    long = prof.to_long(stored_series(spark, base), G, CHANNELS)
     return prof.histogram(long, G)
 
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pluvio.plans import preprocess
+from pluvio.plans import preprocess, profile
 from pluvio.schema import RAW_READINGS_SCHEMA
 
 
@@ -19,7 +19,7 @@ def readings(spark, tmp_path_factory):
     return base
 
 
-@pytest.mark.parametrize("job", [preprocess.preprocess_station_splits])
+@pytest.mark.parametrize("job", [preprocess.preprocess_station_splits, profile.channel_histogram])
 def test_results_do_not_clean_the_extract_again(spark, readings, job):
     found = job(spark, readings)
     assert not any("hourly_readings" in f for f in found.inputFiles())
