@@ -109,7 +109,8 @@ def box_stats(long_df: DataFrame, group: list[str]) -> DataFrame:
     q = values.groupBy(*keys).agg(
         F.count("x").alias("n"), F.percentile("x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q")
     ).select(*keys, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
-    fenced = values.join(q, keys).select(
+    # A row for each group and channel is small; the values then stay where they are.
+    fenced = values.join(F.broadcast(q), keys).select(
         *keys, "x", (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lf"), (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hf")
     )
     # A value lies below the low whisker exactly when it lies below the low fence (the

@@ -49,7 +49,7 @@ def channel_histogram(spark: SparkSession, base: str) -> DataFrame:
 
 def box_stats_by_class(spark: SparkSession, base: str) -> DataFrame:
     """Box-plot statistics of each channel for rainy and dry hours per station."""
-    long = prof.to_long(clean_hourly_series(spark, base), [KEY, RAIN], CHANNELS)
+    long = prof.to_long(stored_series(spark, base), [KEY, RAIN], CHANNELS)
     out = prof.box_stats(long, [KEY, RAIN])
     return out.select(KEY, "channel", RAIN, "n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
 

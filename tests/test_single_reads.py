@@ -19,7 +19,7 @@ def readings(spark, tmp_path_factory):
     return base
 
 
-@pytest.mark.parametrize("job", [preprocess.preprocess_station_splits, profile.channel_histogram])
+@pytest.mark.parametrize("job", [preprocess.preprocess_station_splits, profile.channel_histogram, profile.box_stats_by_class])
 def test_results_do_not_clean_the_extract_again(spark, readings, job):
     found = job(spark, readings)
     assert not any("hourly_readings" in f for f in found.inputFiles())
