@@ -152,8 +152,12 @@ def _pair_sums(x: np.ndarray) -> np.ndarray:
     middle = np.where(there, x, 0).sum(axis=0) / np.maximum(there.sum(axis=0), 1)
     apart = np.where(there, x - middle, 0)
     sums, count = apart.T @ with_each, np.maximum(rows, 1)
-    low = np.stack([np.where(there & there[:, [j]], x, np.inf).min(axis=0) for j in range(x.shape[1])], axis=1)
-    high = np.stack([np.where(there & there[:, [j]], x, -np.inf).max(axis=0) for j in range(x.shape[1])], axis=1)
+    # Channels as rows: a minimum then runs over neighbouring values.
+    there_too, values = np.ascontiguousarray(there.T), np.ascontiguousarray(x.T)
+    least, most = np.where(there_too, values, np.inf), np.where(there_too, values, -np.inf)
+    gone = np.where(there_too, -np.inf, np.inf)
+    low = np.stack([np.maximum(least, g).min(axis=1) for g in gone], axis=1)
+    high = np.stack([np.minimum(most, -g).max(axis=1) for g in gone], axis=1)
     squares = (apart**2).T @ with_each - sums**2 / count
     return np.stack([rows, middle[:, None] + sums / count, squares, low, high, apart.T @ apart - sums * sums.T / count])
 

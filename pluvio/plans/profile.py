@@ -61,7 +61,7 @@ def target_correlation(spark: SparkSession, base: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, base: str) -> DataFrame:
     """Pairwise-complete Pearson correlation of every channel pair per station."""
-    return prof.correlation_pairs(ingest_hourly_readings(spark, base), G, CHANNELS)
+    return prof.correlation_pairs(by_station(spark, base), G, CHANNELS)
 
 
 def collinear_pairs(spark: SparkSession, base: str) -> DataFrame:

@@ -24,3 +24,10 @@ def test_results_do_not_clean_the_extract_again(spark, readings, job):
     found = job(spark, readings)
     assert not any("hourly_readings" in f for f in found.inputFiles())
     assert found.select("station_code").distinct().count() == 3
+
+
+@pytest.mark.parametrize("job", [profile.correlation_matrix])
+def test_pairs_are_summed_station_by_station(spark, readings, job, capsys):
+    job(spark, readings).explain()
+    below = capsys.readouterr().out.partition("MapInArrow")[2]
+    assert "hashpartitioning(station_code" in below.partition("HashAggregate")[0]
