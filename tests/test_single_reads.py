@@ -26,7 +26,7 @@ def test_results_do_not_clean_the_extract_again(spark, readings, job):
     assert found.select("station_code").distinct().count() == 3
 
 
-@pytest.mark.parametrize("job", [profile.correlation_matrix])
+@pytest.mark.parametrize("job", [profile.correlation_matrix, profile.collinear_pairs])
 def test_pairs_are_summed_station_by_station(spark, readings, job, capsys):
     job(spark, readings).explain()
     below = capsys.readouterr().out.partition("MapInArrow")[2]
