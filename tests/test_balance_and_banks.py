@@ -153,6 +153,16 @@ def test_significant_features(spark):
         assert found[name]["p_value"] == pytest.approx(math.erfc(z / math.sqrt(2)), rel=1e-6)
 
 
+def test_features_cut_into_parts_have_the_same_tests(spark):
+    rng = np.random.default_rng(3)
+    table = np.column_stack([rng.normal(size=900), np.round(rng.normal(size=900)), rng.random(900) < 0.5, rng.random(900) < 0.02])
+    rows = spark.createDataFrame([(int(v[0] + rng.normal() > 1), list(map(float, v))) for v in table], "y int, v array<double>").repartition(3)
+    whole, cut = ([(r["test"], r["kept"], pytest.approx(r["p_value"])) for r in significance.significant_features(rows, list("abcd"), "y", "v", part_rows=n).collect()] for n in (10_000, 100))
+    assert whole == cut
+    # a task sends arrays, not a row for each value
+    assert significance.value_counts(rows, "v", F.col("y") == 1, 1).count() == 3 * 4
+
+
 def test_exact_p_value():
     def chance(a):
         return math.comb(8, a) * math.comb(10, 9 - a) / math.comb(18, 9)
