@@ -1,9 +1,4 @@
-"""Calculators over one channel's window of values, held as an array column.
-
-Each function maps an `array<double>` column (values in time order) to named column
-expressions, so a whole calculator family is one narrow projection over the table of
-windows: no shuffle, no per-window grouping.
-"""
+"""The mean of a channel's window held as an array column."""
 
 from __future__ import annotations
 
@@ -11,59 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _sum(a: Column, f=None) -> Column:
-    arr = a if f is None else F.transform(a, f)
-    return F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x)
-
-
-def _n(a: Column) -> Column:
-    return F.size(a).cast("double")
-
-
 def _mean(a: Column) -> Column:
     """The mean; that of equal values is the value itself, free of rounding."""
-    total = _sum(a)
-    return F.when(total.isNotNull() & (F.array_min(a) == F.array_max(a)), F.array_min(a)).otherwise(total / _n(a))
-
-
-def _central(a: Column, k: int) -> Column:
-    mean = _mean(a)
-    return _sum(a, lambda x: F.pow(x - mean, k)) / _n(a)
-
-
-def order_stats(a: Column) -> dict[str, Column]:
-    """Moments and order statistics; skewness and kurtosis bias-corrected, 0 when constant."""
-    n = _n(a)
-    mean = _mean(a)
-    m2, m3, m4 = _central(a, 2), _central(a, 3), _central(a, 4)
-    std = F.sqrt(m2)
-    srt = F.array_sort(a)
-    size = F.size(a)
-    half = (size / 2).cast("int")
-    median = F.when(size % 2 == 1, F.element_at(srt, half + 1)).otherwise(
-        (F.element_at(srt, half) + F.element_at(srt, half + 1)) / 2
-    )
-    constant = F.array_min(a) == F.array_max(a)
-    g1 = m3 / F.pow(m2, 1.5)
-    g2 = m4 / F.pow(m2, 2) - 3
-    skew = F.when(constant, F.lit(0.0)).otherwise(g1 * F.sqrt(n * (n - 1)) / (n - 2))
-    kurt = F.when(constant, F.lit(0.0)).otherwise(((n + 1) * g2 + 6) * (n - 1) / ((n - 2) * (n - 3)))
-    energy = _sum(a, lambda x: x * x)
-    return {
-        "sum_values": _sum(a),
-        "mean": mean,
-        "median": median,
-        "minimum": F.array_min(a),
-        "maximum": F.array_max(a),
-        "absolute_maximum": F.greatest(F.abs(F.array_min(a)), F.abs(F.array_max(a))),
-        "variance": m2,
-        "standard_deviation": std,
-        "variation_coefficient": F.when(mean != 0, std / mean),
-        "root_mean_square": F.sqrt(energy / n),
-        "abs_energy": energy,
-        "skewness": skew,
-        "kurtosis": kurt,
-    }
-
-
-FAMILIES = {"order": order_stats}
+    total = F.aggregate(a, F.lit(0.0), lambda acc, x: acc + x)
+    same = total.isNotNull() & (F.array_min(a) == F.array_max(a))
+    return F.when(same, F.array_min(a)).otherwise(total / F.size(a).cast("double"))

@@ -5,8 +5,10 @@ All rows are made up for the tests.
 
 import datetime as dt
 import math
+import time
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,6 +109,15 @@ def test_spectrum_and_entropy_calculators():
     assert banks.phrases(b"\0\1\1\0\1\0\0") == 4
 
 
+def test_many_windows_take_little_time():
+    x = np.random.default_rng(6).normal(size=(20_000, 12)).round(1)
+    start = time.process_time()
+    order, entropy = banks.order(x), banks.entropy(x)
+    assert time.process_time() - start < 1.5
+    assert order["kurtosis"][0] == pytest.approx(pd.Series(x[0]).kurt()) and order["skewness"][0] == pytest.approx(pd.Series(x[0]).skew())
+    assert entropy["lempel_ziv_complexity__bins_2"][0] == banks.phrases(banks._bins(x[:1], 2).astype(np.uint8).tobytes()) / 12
+
+
 def test_quantile_calculators():
     x, found = WINDOWS[1], banks.quantiles(WINDOWS)
     low, high = np.quantile(x, 0.2), np.quantile(x, 0.8)
