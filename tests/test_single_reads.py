@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from pluvio.operators.models import in_parts
 from pluvio.plans import preprocess, profile
 from pluvio.schema import RAW_READINGS_SCHEMA
 
@@ -31,3 +32,8 @@ def test_pairs_are_summed_station_by_station(spark, readings, job, capsys):
     job(spark, readings).explain()
     below = capsys.readouterr().out.partition("MapInArrow")[2]
     assert "hashpartitioning(station_code" in below.partition("HashAggregate")[0]
+
+
+def test_large_tables_are_cut_into_parts_of_bounded_size(spark):
+    rows = spark.range(1000).coalesce(2)
+    assert [in_parts(rows, 1000, most).rdd.getNumPartitions() for most in (100, 500, 5000)] == [10, 2, 2]
