@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from pluvio.operators import clean
 from pluvio.operators.models import in_parts
 from pluvio.plans import preprocess, profile
 from pluvio.schema import RAW_READINGS_SCHEMA
@@ -27,6 +28,25 @@ def test_results_do_not_clean_the_extract_again(spark, readings, job):
     assert found.select("station_code").distinct().count() == 3
 
 
+def test_the_grid_reads_its_readings_once(spark, readings):
+    grid = preprocess.hourly_grid(spark, readings)
+    assert grid._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 1
+    assert grid.count() == 600
+
+
+def test_only_rows_of_the_newest_days_are_put_in_order(spark):
+    hour = F.timestamp_seconds(F.col("id") * 3600).cast("timestamp_ntz")
+    series = [spark.range(n).select(F.lit(str(n)).alias("station_code"), hour.alias("Datetime")) for n in (1, 4, 300, 1001)]
+    rows = series[0].unionByName(series[1]).unionByName(series[2]).unionByName(series[3])
+    newest = clean.latest_fraction(rows, 0.25)
+    found = {r["station_code"]: (r["n"], r["first"].toordinal() - 719163, r["first"].hour) for r in newest.groupBy("station_code").agg(
+        F.count("*").alias("n"), F.min("Datetime").alias("first")).collect()}
+    assert found == {"4": (1, 0, 3), "300": (75, 9, 9), "1001": (250, 31, 7)}
+    # the filter by day comes before rows are numbered
+    plan = newest._jdf.queryExecution().optimizedPlan().toString()
+    assert "row_number" in plan and "Join" in plan.partition("row_number")[2]
+
+
 @pytest.mark.parametrize("job", [profile.correlation_matrix, profile.collinear_pairs])
 def test_pairs_are_summed_station_by_station(spark, readings, job, capsys):
     job(spark, readings).explain()
