@@ -18,6 +18,7 @@ from pluvio.schema import (
     TS,
     table_path,
 )
+from pluvio.session import stored
 from pluvio.sources import csv_extract, readings, upsert
 
 
@@ -92,8 +93,17 @@ def upsert_late_readings(spark: SparkSession, base: str) -> DataFrame:
 
 def series_changes(before: DataFrame, after: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """Hours that differ between two clean series: added, removed, or changed in some channels."""
-    old = before.select(KEY, TS, F.struct(*CHANNELS, RAIN).alias("_old"))
-    new = after.select(KEY, TS, F.struct(*CHANNELS, RAIN).alias("_new"))
+    return version_changes(_versions(before, after), tolerance)
+
+
+def _versions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Both tables in one, told apart by `_after`."""
+    return before.withColumn("_after", F.lit(False)).unionByName(after.withColumn("_after", F.lit(True)), allowMissingColumns=True)
+
+
+def version_changes(versions: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """`series_changes` of two clean series in one table, told apart by `_after`."""
+    values = F.struct(*CHANNELS, RAIN)
 
     def differs(channel: str) -> Column:
         a, b = F.col("_old")[channel], F.col("_new")[channel]
@@ -102,7 +112,8 @@ def series_changes(before: DataFrame, after: DataFrame, tolerance: float = 1e-9)
     changed = F.array_compact(F.array(*[F.when(differs(c), F.lit(c)) for c in sorted(CHANNELS)]))
     none = F.array().cast("array<string>")
     change = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").otherwise("changed")
-    both = old.join(new, [KEY, TS], "full").select(
+    hours = versions.groupBy(KEY, TS).agg(F.max(F.when(~F.col("_after"), values)).alias("_old"), F.max(F.when(F.col("_after"), values)).alias("_new"))
+    both = hours.select(
         KEY,
         TS,
         change.alias("change"),
@@ -118,7 +129,9 @@ def late_correction_impact(spark: SparkSession, base: str) -> DataFrame:
 
     Only stations with late rows are cleaned again, as no other can differ.
     """
-    late = read_table(spark, base, "late_readings", RAW_LATE_SCHEMA).select(KEY).distinct()
-    before = ingest_hourly_readings(spark, base).join(late, KEY, "left_semi")
-    after = upsert_late_readings(spark, base).join(late, KEY, "left_semi")
-    return series_changes(clean_series(before), clean_series(after))
+    late = read_table(spark, base, "late_readings", RAW_LATE_SCHEMA)
+    # Stored, as both series begin with these rows.
+    curated = stored(ingest_hourly_readings(spark, base).join(late.select(KEY).distinct(), KEY, "left_semi"), "curated")
+    # A station's hours before and after are brought together once, for cleaning and for comparing.
+    versions = _versions(curated, upsert.upsert_raw(curated, late)).repartition(KEY)
+    return version_changes(clean_series(versions, [KEY, "_after"]))

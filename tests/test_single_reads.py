@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from pluvio.operators import clean
 from pluvio.operators.models import in_parts
-from pluvio.plans import preprocess, profile
-from pluvio.schema import RAW_READINGS_SCHEMA
+from pluvio.plans import ingest, preprocess, profile
+from pluvio.schema import RAW_LATE_SCHEMA, RAW_READINGS_SCHEMA
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +54,16 @@ def test_pairs_are_summed_station_by_station(spark, readings, job, capsys):
     assert "hashpartitioning(station_code" in below.partition("HashAggregate")[0]
 
 
+def test_impact_of_corrections_does_not_clean_the_extract_again(spark, readings):
+    raw = spark.read.parquet(f"{readings}/hourly_readings.parquet").where("record_index = 250")
+    late = raw.withColumn("delivered_at", F.timestamp_seconds(F.lit(10**6)).cast("timestamp_ntz"))
+    late = late.withColumn("temperatura_ponto_orvalho_c", F.lit(99.0))
+    late.select(*[F.col(f.name).cast(f.dataType) for f in RAW_LATE_SCHEMA]).write.parquet(f"{readings}/late_readings.parquet")
+    found = ingest.late_correction_impact(spark, readings)
+    assert not any("hourly_readings" in f for f in found.inputFiles())
+    assert [(r["station_code"], r["change"], r["changed_channels"]) for r in found.collect()] == [("S1", "changed", ["Dew_Point"])]
+
+
 def test_large_tables_are_cut_into_parts_of_bounded_size(spark):
     rows = spark.range(1000).coalesce(2)
     assert [in_parts(rows, 1000, most).rdd.getNumPartitions() for most in (100, 500, 5000)] == [10, 2, 2]
