@@ -6,9 +6,10 @@ import pytest
 
 from pluvio.operators.profile import histogram
 from pluvio.plans.streams import stream_readings_ingest
-from pluvio.schema import CHANNELS, RAW_READINGS_SCHEMA
+from pluvio.schema import CHANNELS, RAW_LATE_SCHEMA, RAW_READINGS_SCHEMA
 from pluvio.sources.readings import ingest_readings, write_curated
 from pluvio.sources.upsert import MERGED_COLUMNS, merge_into_curated
+from pluvio.streaming.ingest import run_corrections_stream
 
 HOUR = dt.datetime(2024, 2, 1, 5)
 SHAPE = "station_code string, Datetime timestamp_ntz, record_index bigint, delivered_at timestamp_ntz, " + ", ".join(
@@ -61,3 +62,11 @@ def test_histogram_counts_follow_its_edges(spark):
     for b in bins:
         last = b.bin == len(bins)
         assert b.rows == sum(b.lo <= v < b.hi or (last and v == b.hi) for v in values)
+
+
+def test_small_files_share_a_batch(spark, small, tmp_path):
+    table, state = str(tmp_path / "late_readings.parquet"), str(tmp_path / "state")
+    late = spark.read.schema(RAW_LATE_SCHEMA).parquet(f"{small}/late_readings.parquet")
+    late.repartition(6).write.parquet(table)
+    run_corrections_stream(spark, table, state)
+    assert [p.name for p in (tmp_path / "state" / "winners").iterdir()] == ["batch=0"]
