@@ -1,7 +1,9 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from pluvio.functions.window_calcs import _mean
+from pluvio.operators.windows import window_vectors, with_places
 from pluvio.plans.preprocess import read_processed
 from pluvio.sources.csv_extract import split_fields
 
@@ -25,3 +27,15 @@ def test_column_missing_from_one_part_is_an_error(spark, tmp_path):
     whole.drop(whole.columns[-1]).write.parquet(f"{tmp_path}/split=test")
     with pytest.raises(ValueError, match="test part"):
         read_processed(spark, str(tmp_path))
+
+
+def test_vectors_are_finite_and_cut_to_chosen_places(spark):
+    flat = [("a", [3.0] * 12), ("b", [float(k) for k in range(12)])]
+    vectors, names = window_vectors(spark.createDataFrame(flat, "id string, x array<double>"), ["id"], ["x"], ["order", "serial"])
+    # of equal values, correlations aren't defined
+    places = [names.index("x__mean"), names.index("x__autocorrelation__lag_1"), names.index("x__maximum")]
+    found = {r["id"]: r["values"] for r in with_places(vectors, "values", places).collect()}
+    assert found["a"] == [3.0, 0.0, 3.0]
+    assert found["b"][::2] == [5.5, 11.0]
+    assert with_places(vectors, "values", []).first()["values"] == []
+    assert all(np.isfinite(r["values"]).all() and len(r["values"]) == len(names) for r in vectors.collect())
